@@ -119,10 +119,10 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome") == F.lit(ACCEPTED))
 
 
-def quarantined(decoded: DataFrame) -> DataFrame:
-    """Rejected messages with their position, reason and raw text."""
+def quarantined(decoded: DataFrame, ids: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Rejected messages with their identifying columns, reason and raw text."""
     return decoded.where(F.col("outcome") != F.lit(ACCEPTED)).select(
-        "partition", "offset", F.col("outcome").alias("reason"), "raw"
+        *ids, F.col("outcome").alias("reason"), "raw"
     )
 
 
@@ -155,26 +155,50 @@ def received_date(ts: Column) -> Column:
     return utc_wall_clock(ts).cast("date")
 
 
-def landing_rows(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
-    """Accepted messages as landing rows: the stamped document as one JSON line plus the
-    columns the landing table is partitioned and keyed by."""
-    dec = accepted(decode(on_topic(messages, topic)))
+# Position stamps of a landed topic message: stamp field -> message column.
+TOPIC_POSITION = {"received_partition": "partition", "received_offset": "offset"}
+
+
+def landing_rows(
+    messages: DataFrame,
+    topic: str | None = TRADE_TOPIC,
+    position: dict[str, str] | None = None,
+    keep: tuple[str, ...] = ("partition", "offset"),
+) -> DataFrame:
+    """Accepted messages as landing rows: the stamped document as one JSON line (``value``)
+    plus the columns the landing table is partitioned and keyed by.
+
+    The document gets ``received_time`` (the message time as UTC wall clock) and, in the
+    landed line only, the position stamps that identify the message.
+    """
+    position = TOPIC_POSITION if position is None else position
+    scoped = on_topic(messages, topic) if topic else messages
+    dec = accepted(decode(scoped))
     rt = received_time_text(F.col("timestamp"))
     doc = F.col("doc")
     document = stamp(doc, {RECEIVED_TIME: rt})
-    line = stamp(
-        doc,
-        {
-            RECEIVED_TIME: rt,
-            "received_partition": F.col("partition"),
-            "received_offset": F.col("offset"),
-        },
-    )
+    line = stamp(doc, {RECEIVED_TIME: rt, **{k: F.col(c) for k, c in position.items()}})
     return dec.select(
-        "partition",
-        "offset",
+        *keep,
         rt.alias("received_time"),
         received_date(F.col("timestamp")).alias("received_date"),
         document_text(document).alias("document"),
         F.to_json(line).alias("value"),
     )
+
+
+def landed_messages(lines: DataFrame) -> DataFrame:
+    """Landing lines (``value`` and ``received_date``) read back as landed messages: the
+    position stamps, the arrival stamp and the document without the position stamps."""
+    m = F.from_json(F.col("value"), DOCUMENT_MAP)
+    df = lines.withColumn("m", m)
+    positions = [s for s in STAMP_FIELDS if s != RECEIVED_TIME]
+    doc = F.map_filter(F.col("m"), lambda k, v: ~k.isin(*positions))
+    return df.select(
+        F.variant_get(F.col("m").getItem("received_partition"), "$", "int").alias("partition"),
+        F.variant_get(F.col("m").getItem("received_offset"), "$", "bigint").alias("offset"),
+        F.variant_get(F.col("m").getItem("received_token"), "$", "string").alias("token"),
+        F.variant_get(F.col("m").getItem(RECEIVED_TIME), "$", "string").alias("received_time"),
+        F.col("received_date"),
+        F.to_json(doc).alias("document"),
+    )

@@ -47,3 +47,9 @@ def list_files(spark: SparkSession, directory: str, recursive: bool = True) -> l
             continue
         out.append(p.toString())
     return sorted(out)
+
+
+def delete_tree(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` and everything under it. Callers pass only folders they created."""
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.delete(jpath, True))

@@ -103,3 +103,15 @@ BOARD_COLUMNS = [
     "total_transactions",
     "last_updated_time",
 ]
+
+# Messages published by change capture: the Kafka record fields plus the change's resume
+# token, which a broker would carry as a header.
+CAPTURED_MESSAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("token", T.StringType(), True),
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("key", T.StringType(), True),
+        T.StructField("value", T.StringType(), True),
+        T.StructField("timestamp", T.TimestampType(), True),
+    ]
+)

@@ -26,32 +26,50 @@ def replay_groups(groups: Iterable[object], publish: Callable[[object], None], r
     return n
 
 
-def stage_landing_days(spark: SparkSession, records: DataFrame, stage_dir: str) -> list[str]:
-    """Write records into a landing table partitioned by landing day; returns the days."""
-    land_records(records, stage_dir)
-    prefix = f"{LANDING_DAY}="
-    return [n[len(prefix):] for n in fs.list_subdirectories(spark, stage_dir) if n.startswith(prefix)]
-
-
-def publish_landing_day(spark: SparkSession, stage_dir: str, landing_dir: str, day: str) -> None:
-    """Copy one staged landing day into the landing table a stream is reading."""
-    part = f"{LANDING_DAY}={day}"
-    spark.read.text(f"{stage_dir}/{part}").write.mode("append").text(f"{landing_dir}/{part}")
-
-
-def replay_landing_days(
-    spark: SparkSession,
-    records: DataFrame,
-    workspace: str,
-    run: Callable[[], None],
-    days: Callable[[list[str]], list[str]] | None = None,
-) -> tuple[str, list[str]]:
-    """Replay trade records day by day into ``<workspace>/landing``; ``run`` is called after
-    each day. ``days`` may select or reorder the staged days. Returns the landing folder and
-    the days replayed, in order."""
-    stage = f"{workspace}/stage"
-    landing = f"{workspace}/landing"
-    all_days = sorted(stage_landing_days(spark, records, stage))
-    chosen = days(all_days) if days else all_days
-    replay_groups(chosen, lambda d: publish_landing_day(spark, stage, landing, d), run)
-    return landing, chosen
+class LandingReplay:
+    """Replays trade records into a landing table one landing day at a time.
+
+    The records are first written once into a staging table partitioned by landing day;
+    publishing a day copies that day's partition (and only it) into the landing table a
+    stream reads. Folders this replay created can be purged again, which is how end-of-day
+    retention of landing days is exercised.
+    """
+
+    def __init__(self, spark: SparkSession, records: DataFrame, workspace: str):
+        self.spark = spark
+        self.records = records
+        self.stage_dir = f"{workspace}/stage"
+        self.landing_dir = f"{workspace}/landing"
+        self._days: list[str] | None = None
+        self._published: list[str] = []
+
+    def days(self) -> list[str]:
+        """Landing days present in the records, ascending (the null day, if any, last)."""
+        if self._days is None:
+            land_records(self.records, self.stage_dir)
+            prefix = f"{LANDING_DAY}="
+            names = [n[len(prefix):] for n in fs.list_subdirectories(self.spark, self.stage_dir) if n.startswith(prefix)]
+            self._days = sorted(names, key=lambda d: (d.startswith("__"), d))
+        return list(self._days)
+
+    def publish(self, day: str) -> None:
+        part = f"{LANDING_DAY}={day}"
+        self.spark.read.text(f"{self.stage_dir}/{part}").write.mode("append").text(f"{self.landing_dir}/{part}")
+        self._published.append(day)
+
+    def run(self, job: Callable[[], None], days: Iterable[str] | None = None) -> list[str]:
+        """Publish the given days (default: all, ascending), running ``job`` after each."""
+        chosen = list(self.days() if days is None else days)
+        replay_groups(chosen, self.publish, job)
+        return chosen
+
+    def purge_before(self, cutoff_day: str) -> list[str]:
+        """Remove the landing folders this replay published for days before ``cutoff_day``
+        (``yyyy-MM-dd``); returns the purged days."""
+        purged = []
+        for day in list(self._published):
+            if not day.startswith("__") and day < cutoff_day:
+                fs.delete_tree(self.spark, f"{self.landing_dir}/{LANDING_DAY}={day}")
+                self._published.remove(day)
+                purged.append(day)
+        return purged

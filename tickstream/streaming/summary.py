@@ -83,7 +83,7 @@ class SummaryJob:
             .foreachBatch(upsert)
             .option("checkpointLocation", f"{self.checkpoint}/summary")
         )
-        queries = [trigger.apply(writer).start()]
+        writers = [trigger.apply(writer)]
         if self.quarantine_dir:
             rejects = (
                 rejected_records(raw)
@@ -92,8 +92,8 @@ class SummaryJob:
                 .option("path", self.quarantine_dir)
                 .option("checkpointLocation", f"{self.checkpoint}/quarantine")
             )
-            queries.append(trigger.apply(rejects).start())
-        return queries
+            writers.append(trigger.apply(rejects))
+        return [w.start() for w in writers]
 
     def run_available(self, spark: SparkSession) -> None:
         """Process every landing file not yet processed, then stop."""
