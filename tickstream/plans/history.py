@@ -25,7 +25,7 @@ from tickstream.sources.versions import VersionedTable
 from tickstream.streaming.daily import DAILY_KEYS, DailySummaryJob, daily_schema
 from tickstream.streaming.publish import SummaryTopicPublisher, summary_from_messages
 from tickstream.streaming.replay import LandingReplay
-from tickstream.streaming.summary import SummaryJob, Trigger, changed_rows, state_per_batch
+from tickstream.streaming.summary import SummaryJob, Trigger, await_first_batch, changed_rows, state_per_batch
 
 DEFAULT_AS_OF_BATCH = 9
 DEFAULT_RETENTION_CUTOFF = "2024-03-25"
@@ -133,10 +133,10 @@ def periodic_summary_refresh(spark: SparkSession, tables_dir: str, interval: str
     run = DayReplayRun(spark, tables_dir, "periodic-refresh")
     for day in run.replay.days():
         run.replay.publish(day)
+    # Every file is there before the start, so the first interval's batch takes them all.
     queries = run.job.start(spark, Trigger(interval=interval))
     try:
-        for q in queries:
-            q.processAllAvailable()
+        await_first_batch(queries)
     finally:
         for q in queries:
             q.stop()
@@ -148,10 +148,10 @@ def landing_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed trades under the declared schema; records without a stock go to the rejects."""
     ws = job_workspace(spark, "landing-scan")
     replay = LandingReplay(spark, read_trade_records(spark, tables_dir), ws)
-    raw = read_landing_stream(spark, replay.landing_dir)
-    trades = accepted_trades(typed_trades(raw)).select(*TYPED_TRADE_COLUMNS)
 
     def run() -> None:
+        raw = read_landing_stream(spark, replay.landing_dir)
+        trades = accepted_trades(typed_trades(raw)).select(*TYPED_TRADE_COLUMNS)
         q1 = (
             trades.writeStream.format("parquet")
             .option("path", f"{ws}/trades")
@@ -216,6 +216,8 @@ def concurrent_board_reads(spark: SparkSession, tables_dir: str, interval: str =
     committed batches only; returns every read's board with the batch it reflects."""
     run = DayReplayRun(spark, tables_dir, "concurrent-reads")
     days = run.replay.days()
+    run.replay.publish(days[0])
+    days = days[1:]
     queries = run.job.start(spark, Trigger(interval=interval))
     reads: list[DataFrame] = []
     stop = threading.Event()
@@ -237,8 +239,8 @@ def concurrent_board_reads(spark: SparkSession, tables_dir: str, interval: str =
     try:
         for day in days:
             run.replay.publish(day)
-            for q in queries:
-                q.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
     finally:
         stop.set()
         t.join()

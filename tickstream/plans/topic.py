@@ -148,12 +148,11 @@ def timed_landing_flush(
     topic.publish(parts[0])
     queries = LandingJob(topic, landing, ckpt, quarantine).start(spark, Trigger(interval=interval))
     try:
-        for q in queries:
-            q.processAllAvailable()
+        # Messages keep arriving while the job runs; each interval lands what came since.
         for part in parts[1:]:
             topic.publish(part)
-            for q in queries:
-                q.processAllAvailable()
+        for q in queries:
+            q.processAllAvailable()
     finally:
         for q in queries:
             q.stop()

@@ -125,3 +125,18 @@ def state_per_batch(store: SnapshotStore) -> DataFrame:
     until = F.coalesce(F.col("next_batch") - 1, F.lit(int(ids[-1])).cast("long"))
     expanded = ranged.withColumn("batch_id", F.explode(F.sequence(F.col("batch_id"), until)))
     return expanded.select("batch_id", *store.schema.fieldNames())
+
+
+
+def await_first_batch(queries: Sequence[StreamingQuery], timeout_s: float = 600.0) -> None:
+    """Block until every query has completed at least one micro-batch."""
+    import time
+
+    deadline = time.time() + timeout_s
+    for q in queries:
+        while q.lastProgress is None:
+            if q.exception() is not None:
+                raise RuntimeError(f"streaming query failed: {q.exception()}")
+            if time.time() > deadline:
+                raise TimeoutError("no micro-batch completed before the timeout")
+            time.sleep(0.1)
