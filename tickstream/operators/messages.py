@@ -44,18 +44,17 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
-def parse_document(text: Column) -> tuple[Column, Column]:
-    """``(document map, encoding)`` of a JSON text holding an object, plain or doubly encoded.
-
-    The map is null and the encoding null when the text holds no object.
-    """
+def parse_document(text: Column) -> tuple[Column, Column, Column]:
+    """``(document map, encoding, document text)`` of a JSON text holding an object, plain
+    or doubly encoded. All three are null when the text holds no object."""
     plain = F.from_json(text, DOCUMENT_MAP)
     starts_as_string = F.ltrim(text).startswith('"')
     inner = F.when(plain.isNull() & starts_as_string, F.get_json_object(text, "$"))
     double = F.from_json(inner, DOCUMENT_MAP)
     doc = F.coalesce(plain, double)
     encoding = F.when(plain.isNotNull(), F.lit("plain")).when(double.isNotNull(), F.lit("double"))
-    return doc, encoding
+    doc_text = F.when(plain.isNotNull(), text).when(double.isNotNull(), inner)
+    return doc, encoding, doc_text
 
 
 def _string_field(doc: Column, name: str) -> Column:
@@ -80,14 +79,14 @@ def _object_id(doc: Column) -> Column:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Add ``raw``, ``doc`` (map), ``encoding``, ``stock`` and ``outcome`` to messages.
-
-    ``outcome`` is ``accepted`` or the quarantine reason.
+    """Add ``raw``, ``doc`` (map), ``encoding``, ``doc_text`` (the object's own text),
+    ``stock`` and ``outcome`` to messages. ``outcome`` is ``accepted`` or the quarantine
+    reason.
     """
     raw = value_text(F.col("value"))
     df = messages.withColumn("raw", raw)
-    doc, encoding = parse_document(F.col("raw"))
-    df = df.withColumn("doc", doc).withColumn("encoding", encoding)
+    doc, encoding, doc_text = parse_document(F.col("raw"))
+    df = df.withColumn("doc", doc).withColumn("encoding", encoding).withColumn("doc_text", doc_text)
     stock = _text_field(F.col("doc"), "stock")
     df = df.withColumn("stock", stock)
     outcome = (

@@ -42,12 +42,7 @@ LANDED_COLUMNS = ["partition", "offset", "received_time", "received_date", "docu
 def decode_topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trade-topic message with its encoding (double, plain or null) and document."""
     dec = decode(on_topic(read_topic_messages(spark, tables_dir)))
-    return dec.select(
-        "partition",
-        "offset",
-        "encoding",
-        F.when(F.col("encoding").isNotNull(), F.to_json("doc")).alias("document"),
-    )
+    return dec.select("partition", "offset", "encoding", F.col("doc_text").alias("document"))
 
 
 def decoded_trade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: UTC session time, adaptive execution with skew handling, and
-# last-wins for repeated keys inside a JSON document instead of failing the task.
+# Settings the jobs rely on: UTC session time, adaptive execution with skew handling,
+# last-wins for repeated keys inside a JSON document instead of failing the task, and the
+# RocksDB state store for many keys. The web UI stays off unless asked for.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -62,11 +62,15 @@ class SnapshotStore:
         changed.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
         return True
 
-    def committed_batch_ids(self) -> list[int]:
+    def committed_batch_ids(self, upto: int | None = None, after: int | None = None) -> list[int]:
+        """Ids of the committed batches, optionally within ``(after, upto]``; only folders in
+        that range are checked for their marker."""
         ids = []
         for name in fs.list_subdirectories(self.spark, self.batches_dir):
             if name.startswith(f"{BATCH_ID}="):
                 bid = int(name.split("=", 1)[1])
+                if (upto is not None and bid > upto) or (after is not None and bid <= after):
+                    continue
                 if fs.is_committed(self.spark, self.batch_dir(bid)):
                     ids.append(bid)
         return sorted(ids)
@@ -89,11 +93,7 @@ class SnapshotStore:
 
     def history(self, upto: int | None = None, after: int | None = None) -> DataFrame:
         """Rows of the committed batches (with ``batch_id``), optionally within ``(after, upto]``."""
-        ids = [
-            b
-            for b in self.committed_batch_ids()
-            if (upto is None or b <= upto) and (after is None or b > after)
-        ]
+        ids = self.committed_batch_ids(upto=upto, after=after)
         if not ids:
             return self._empty()
         paths = [self.batch_dir(b) for b in ids]

@@ -25,7 +25,8 @@ MESSAGE_VALUE_SCHEMA = (
 
 def summary_messages(summary: DataFrame) -> DataFrame:
     """Keyed messages of summary rows; doubles stay JSON numbers (NaN and infinities as
-    the strings NaN, Infinity, -Infinity) and the time is ``yyyy-MM-ddTHH:mm:ss.ffffff``."""
+    the strings NaN, Infinity, -Infinity), missing values are JSON null and the time is
+    ``yyyy-MM-ddTHH:mm:ss.ffffff``."""
     value = F.to_json(
         F.struct(
             "stock",
@@ -35,7 +36,8 @@ def summary_messages(summary: DataFrame) -> DataFrame:
             "last_day_price",
             "most_recent_price",
             iso_micros_text("last_updated_time").alias("last_updated_time"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
     return summary.select(F.col("stock").alias("key"), value.alias("value"))
 
