@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickstream.functions import (
     iso_micros_text,
     landing_day,
+    landing_label_text,
     landing_label_time,
     parse_local_time,
     parse_number,
@@ -128,3 +129,8 @@ def test_json_string_literal_round_trips(spark):
     for t, lit in zip(texts, out):
         assert json.loads(lit) == t
     assert out[1] == '"tab\\u0009here\\u000aline"'
+
+
+def test_landing_label_round_trips(spark):
+    df = spark.createDataFrame([("landing/trades_20240304091500_c00.json",)], "f string")
+    assert df.select(landing_label_text(landing_label_time("f"))).first()[0] == "20240304091500"

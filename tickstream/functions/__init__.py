@@ -10,6 +10,7 @@ from tickstream.functions.parsing import (
 )
 from tickstream.functions.formatting import (
     iso_micros_text,
+    landing_label_text,
     percent_change,
     percent_text,
     price_text,
@@ -21,6 +22,7 @@ __all__ = [
     "NUMBER_PATTERN",
     "iso_micros_text",
     "landing_day",
+    "landing_label_text",
     "landing_label_time",
     "parse_local_time",
     "parse_number",

@@ -51,6 +51,15 @@ def iso_micros_text(ts: Column | str) -> Column:
     return F.date_format(_col(ts), ISO_MICROS_FORMAT)
 
 
+# Label of a landing batch: its time to the second, as landing file names carry it.
+LANDING_LABEL_FORMAT = "yyyyMMddHHmmss"
+
+
+def landing_label_text(ts: Column | str) -> Column:
+    """``yyyyMMddHHmmss`` label of a time (a landing batch's name, to the second)."""
+    return F.date_format(_col(ts), LANDING_LABEL_FORMAT)
+
+
 def utc_wall_clock(ts: Column | str) -> Column:
     """UTC wall clock of an instant (``timestamp``), as a ``timestamp_ntz``.
 
