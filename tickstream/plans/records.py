@@ -188,3 +188,64 @@ def trades_for_landing_day(spark: SparkSession, tables_dir: str, day: str = DEFA
     land_records(read_trade_records(spark, tables_dir), landing)
     part = read_landing(spark, landing).where(F.col(LANDING_DAY) == F.lit(_as_date(day)))
     return accepted_trades(typed_trades(part)).select(*TYPED_TRADE_COLUMNS)
+
+
+# Fields that identify a landed document's content; a later landing of the same content is
+# a replay. Records without an id cannot be matched and are never replays.
+DOCUMENT_FIELDS = ("trade_id", "stock", "type", "price", "previousPrice")
+
+
+def replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day: records landed, records that replay a document (same id, stock, side,
+    price and previous price) first landed in an earlier file, and how many documents those
+    replays repeat.
+
+    Replays are counted again by the summary, by design; this report sizes them. Records are
+    reduced to one row per document and file before the document's first file is joined
+    back; that side has one row per document, so adaptive execution can split a document
+    that recurs in a large share of the files.
+    """
+    label = landing_label_time("landed_file")
+    records = read_trade_records(spark, tables_dir).select(
+        F.col("_id").getField("$oid").alias("trade_id"),
+        "stock",
+        "type",
+        "price",
+        "previousPrice",
+        "landed_file",
+        label.alias("label"),
+        landing_day("landed_file").alias("landing_day"),
+    )
+    per_doc_file = (
+        records.where(F.col("trade_id").isNotNull())
+        .groupBy(*DOCUMENT_FIELDS, "landed_file", "label", "landing_day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    first_file = per_doc_file.groupBy(*DOCUMENT_FIELDS).agg(
+        F.min(F.struct("label", "landed_file")).alias("first")
+    ).select([F.col(c).alias(f"first_{c}") for c in DOCUMENT_FIELDS] + ["first"])
+    # Fields may be null (a missing side or previous price), so match them null-safely.
+    same_document = None
+    for c in DOCUMENT_FIELDS:
+        cond = F.col(c).eqNullSafe(F.col(f"first_{c}"))
+        same_document = cond if same_document is None else same_document & cond
+    later = per_doc_file.join(first_file, same_document, "inner").where(
+        F.struct("label", "landed_file") > F.col("first")
+    )
+    replays = later.select(
+        "landing_day",
+        F.lit(0).cast("long").alias("records"),
+        F.col("n").alias("replays"),
+        F.lit(1).cast("long").alias("replayed_documents"),
+    )
+    totals = records.select(
+        "landing_day",
+        F.lit(1).cast("long").alias("records"),
+        F.lit(0).cast("long").alias("replays"),
+        F.lit(0).cast("long").alias("replayed_documents"),
+    )
+    return totals.unionByName(replays).groupBy("landing_day").agg(
+        F.sum("records").alias("records"),
+        F.sum("replays").alias("replays"),
+        F.sum("replayed_documents").alias("replayed_documents"),
+    )
