@@ -76,3 +76,15 @@ def test_any_split_equals_batch(spark, tmp_path):
     assert sorted(map(tuple, per_batch.where(F.col("batch_id") == last).drop("batch_id").collect())) == sorted(
         map(tuple, batch.collect())
     )
+
+
+def test_compaction_during_the_stream_keeps_reads_equal(spark, tmp_path):
+    rows = edge_record_rows()
+    store = SnapshotStore(spark, str(tmp_path / "snapshot"))
+    job = SummaryJob(str(tmp_path / "landing"), store, str(tmp_path / "ckpt"), compact_every=2)
+    for i in range(0, len(rows), 2):
+        land_records(spark.createDataFrame(rows[i : i + 2], TRADE_RECORD_SCHEMA), str(tmp_path / "landing"))
+        job.run_available(spark)
+    assert store.committed_base() is not None
+    batch = summarize(accepted_trades(typed_trades(spark.createDataFrame(rows, TRADE_RECORD_SCHEMA))))
+    assert sorted(map(tuple, store.current().collect())) == sorted(map(tuple, batch.collect()))

@@ -50,7 +50,8 @@ class SummaryJob:
 
     ``checkpoint`` holds the source progress and aggregate state; it must be versioned
     together with the summary's definition (a new definition needs a new checkpoint and a
-    replay of the landing table).
+    replay of the landing table). ``compact_every`` folds older snapshot batches into a
+    base every that many batches.
     """
 
     landing_dir: str
@@ -60,6 +61,7 @@ class SummaryJob:
     quarantine_dir: str | None = None
     publishers: list[BatchPublisher] = field(default_factory=list)
     max_files_per_trigger: int | None = None
+    compact_every: int | None = None
 
     def _trades(self, spark: SparkSession) -> DataFrame:
         raw = read_landing_stream(spark, self.landing_dir, max_files_per_trigger=self.max_files_per_trigger)
@@ -72,11 +74,16 @@ class SummaryJob:
         summary = summarize(accepted_trades(trades), tie_break=self.tie_break)
         store = self.snapshot
         publishers = list(self.publishers)
+        compact_every = self.compact_every
 
         def upsert(changed: DataFrame, batch_id: int) -> None:
             store.upsert(changed, batch_id)
             for publish in publishers:
                 publish(store, batch_id)
+            # Fold the batches before this one into a base now and then, so that reading
+            # the current snapshot never has to merge more than ``compact_every`` batches.
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                store.compact(batch_id - 1)
 
         writer = (
             summary.writeStream.outputMode("update")
