@@ -24,7 +24,7 @@ from tickstream.operators.changes import (
 )
 from tickstream.operators.messages import landed_messages
 from tickstream.operators.summary import freshness, summarize
-from tickstream.session import job_workspace
+from tickstream.session import job, job_workspace
 from tickstream.sources.landing import RECEIVED_DATE, read_landing_lines, write_landing
 from tickstream.sources.schemas import CAPTURED_MESSAGE_SCHEMA
 from tickstream.sources.snapshot import SnapshotStore
@@ -40,10 +40,12 @@ CAPTURE_COLUMNS = ["token", "topic", "key", "value", "timestamp"]
 TOKEN_POSITION = {"received_token": "token"}
 
 
+@job
 def change_document_rows(spark: SparkSession, tables_dir: str, db: str = TRADE_DB, coll: str = TRADE_COLL) -> DataFrame:
     return change_documents(read_change_events(spark, tables_dir), db, coll)
 
 
+@job
 def rejected_change_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade-collection documents that cannot be summarised, written to a quarantine table."""
     out = f"{job_workspace(spark, 'change-quarantine')}/quarantine"
@@ -51,6 +53,7 @@ def rejected_change_documents(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(out)
 
 
+@job
 def namespace_topic_routes(spark: SparkSession, tables_dir: str, prefix: str = TOPIC_PREFIX) -> DataFrame:
     """Every captured namespace with its topic, events, documents and time span."""
     ev = read_change_events(spark, tables_dir).where(F.col("ns.db").isNotNull() & F.col("ns.coll").isNotNull())
@@ -66,6 +69,7 @@ def namespace_topic_routes(spark: SparkSession, tables_dir: str, prefix: str = T
     )
 
 
+@job
 def capture_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic messages of the trade collection's documents, written to a message table."""
     table = MessageTable(f"{job_workspace(spark, 'capture')}/topic", CAPTURED_MESSAGE_SCHEMA)
@@ -73,6 +77,7 @@ def capture_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark).select(*CAPTURE_COLUMNS)
 
 
+@job
 def land_change_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the trade collection's object documents stamped with the change time,
     partitioned by date; documents that are not objects go to the quarantine."""
@@ -84,12 +89,14 @@ def land_change_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select("token", "received_date", "document")
 
 
+@job
 def change_feed_stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-stock summary straight from the change documents, timed by change time."""
     trades = change_trades(read_change_events(spark, tables_dir))
     return summarize(trades, time_col="received_ts", tie_break=("token",))
 
 
+@job
 def change_feed_price_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch chain from change events to the board: namespace filter, documents, stamped
     landing table, summary snapshot, board and freshness."""
@@ -148,6 +155,7 @@ def _publish_events(events_dir: str):
     return lambda part: part.write.mode("append").parquet(events_dir)
 
 
+@job
 def change_feed_stream_capture(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
     """Capture change events as a stream, slice by slice, publishing each document once."""
     ws, events_dir, topic = _capture_parts(spark, "stream-capture")
@@ -157,6 +165,7 @@ def change_feed_stream_capture(spark: SparkSession, tables_dir: str, slices: int
     return topic.read(spark).select(*CAPTURE_COLUMNS)
 
 
+@job
 def resume_change_capture(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
     """Capture in token order over several runs with a stop between them; each run resumes
     from the position the previous one saved."""
@@ -170,6 +179,7 @@ def resume_change_capture(spark: SparkSession, tables_dir: str, runs: int = 3) -
     return topic.read(spark).select(*CAPTURE_COLUMNS)
 
 
+@job
 def change_feed_stream_board(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
     """The whole streaming chain: change events -> topic -> landing table -> running summary
     -> snapshot -> board, every stage resuming from its own checkpoint."""

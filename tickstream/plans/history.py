@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickstream.operators.board import to_board
 from tickstream.operators.summary import freshness
 from tickstream.operators.trades import TYPED_TRADE_COLUMNS, accepted_trades, rejected_records, typed_trades
-from tickstream.session import job_workspace
+from tickstream.session import job, job_workspace
 from tickstream.sources.landing import land_records, read_landing_stream
 from tickstream.sources.snapshot import SnapshotStore
 from tickstream.sources.tables import read_trade_records
@@ -53,6 +53,7 @@ class DayReplayRun:
         return self.replay.run(lambda: self.job.run_available(self.spark), days)
 
 
+@job
 def stream_summary_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The durable snapshot after streaming every landing day; equals the batch summary."""
     run = DayReplayRun(spark, tables_dir, "stream-snapshot")
@@ -60,6 +61,7 @@ def stream_summary_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.store.current()
 
 
+@job
 def late_trade_tolerance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running summary over landing days in file order, where replays and late files
     arrive after newer rows; state is kept for every stock without expiry."""
@@ -68,6 +70,7 @@ def late_trade_tolerance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.store.current()
 
 
+@job
 def stream_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch, the cumulative rows of only the stocks that batch touched."""
     run = DayReplayRun(spark, tables_dir, "changelog")
@@ -75,6 +78,7 @@ def stream_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed_rows(run.store)
 
 
+@job
 def upsert_summary_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot as it stood after each batch: every stock seen so far, per batch."""
     run = DayReplayRun(spark, tables_dir, "upsert-snapshot")
@@ -82,6 +86,7 @@ def upsert_summary_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_per_batch(run.store)
 
 
+@job
 def current_snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stock's row from the newest committed batch that touched it."""
     run = DayReplayRun(spark, tables_dir, "snapshot-read")
@@ -89,6 +94,7 @@ def current_snapshot_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.store.current()
 
 
+@job
 def compact_snapshot_batches(spark: SparkSession, tables_dir: str, n: int = DEFAULT_AS_OF_BATCH) -> DataFrame:
     """Fold batches 0..n into a base snapshot; the current snapshot read is unchanged."""
     run = DayReplayRun(spark, tables_dir, "compact-snapshot")
@@ -97,6 +103,7 @@ def compact_snapshot_batches(spark: SparkSession, tables_dir: str, n: int = DEFA
     return run.store.current()
 
 
+@job
 def summary_as_of(spark: SparkSession, tables_dir: str, n: int = DEFAULT_AS_OF_BATCH) -> DataFrame:
     """The per-stock summary as it stood after batch ``n``, from the snapshot history."""
     run = DayReplayRun(spark, tables_dir, "summary-as-of")
@@ -104,6 +111,7 @@ def summary_as_of(spark: SparkSession, tables_dir: str, n: int = DEFAULT_AS_OF_B
     return run.store.current(as_of=n)
 
 
+@job
 def summary_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed JSON messages of each batch's changed stocks, as published to the summary topic."""
     run = DayReplayRun(spark, tables_dir, "summary-messages", publish_messages=True)
@@ -111,6 +119,7 @@ def summary_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.messages.read()
 
 
+@job
 def board_from_summary_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current board rebuilt from the published summary messages alone."""
     run = DayReplayRun(spark, tables_dir, "board-from-messages", publish_messages=True)
@@ -118,6 +127,7 @@ def board_from_summary_messages(spark: SparkSession, tables_dir: str) -> DataFra
     return to_board(summary_from_messages(run.messages.read()))
 
 
+@job
 def serve_board_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The displayed board and its freshness from the committed snapshot, without
     rescanning trades."""
@@ -128,6 +138,7 @@ def serve_board_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     return to_board(current)
 
 
+@job
 def periodic_summary_refresh(spark: SparkSession, tables_dir: str, interval: str = DEFAULT_REFRESH_INTERVAL) -> DataFrame:
     """The summary on a fixed refresh interval until stopped; returns the final snapshot."""
     run = DayReplayRun(spark, tables_dir, "periodic-refresh")
@@ -143,6 +154,7 @@ def periodic_summary_refresh(spark: SparkSession, tables_dir: str, interval: str
     return run.store.current()
 
 
+@job
 def landing_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New landing files picked up as they appear (here in reverse day order) and read into
     typed trades under the declared schema; records without a stock go to the rejects."""
@@ -174,6 +186,7 @@ def landing_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ws}/trades")
 
 
+@job
 def rebuild_summary_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the snapshot from the whole landing table under a new versioned checkpoint,
     then publish it in one step."""
@@ -188,6 +201,7 @@ def rebuild_summary_from_landing(spark: SparkSession, tables_dir: str) -> DataFr
     return published.read()
 
 
+@job
 def summary_after_retention(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_RETENTION_CUTOFF) -> DataFrame:
     """The running summary while old landing days are purged: state keeps every record seen
     before the purge, and the stream goes on over the retained days."""
@@ -200,6 +214,7 @@ def summary_after_retention(spark: SparkSession, tables_dir: str, cutoff: str =
     return run.store.current()
 
 
+@job
 def stream_daily_summary(spark: SparkSession, tables_dir: str, delay: str = "2 hours") -> DataFrame:
     """Per-day, per-stock summary as a stream with a watermark ``delay`` behind the newest
     arrival; closed days are evicted and their late rows dropped."""
@@ -211,6 +226,7 @@ def stream_daily_summary(spark: SparkSession, tables_dir: str, delay: str = "2 h
     return store.current()
 
 
+@job
 def concurrent_board_reads(spark: SparkSession, tables_dir: str, interval: str = "1 second") -> DataFrame:
     """Readers take the board while the summary keeps writing. Each read sees whole
     committed batches only; returns every read's board with the batch it reflects."""

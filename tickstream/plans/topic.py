@@ -25,7 +25,7 @@ from tickstream.operators.messages import (
 )
 from tickstream.operators.summary import freshness, summarize
 from tickstream.operators.trades import accepted_trades, typed_trades
-from tickstream.session import job_workspace
+from tickstream.session import job, job_workspace
 from tickstream.sources.landing import read_landing, read_landing_lines
 from tickstream.sources.snapshot import SnapshotStore, summary_schema
 from tickstream.sources.tables import read_topic_messages
@@ -39,16 +39,19 @@ POSITION_TIE_BREAK = ("partition", "offset")
 LANDED_COLUMNS = ["partition", "offset", "received_time", "received_date", "document"]
 
 
+@job
 def decode_topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trade-topic message with its encoding (double, plain or null) and document."""
     dec = decode(on_topic(read_topic_messages(spark, tables_dir)))
     return dec.select("partition", "offset", "encoding", F.col("doc_text").alias("document"))
 
 
+@job
 def decoded_trade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded_trades(read_topic_messages(spark, tables_dir))
 
 
+@job
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trade-topic messages that cannot be landed, written to a quarantine table."""
     out = f"{job_workspace(spark, 'topic-quarantine')}/quarantine"
@@ -56,6 +59,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+@job
 def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per partition and outcome (accepted, a rejection reason, or another topic)."""
     dec = decode(read_topic_messages(spark, tables_dir))
@@ -68,6 +72,7 @@ def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def topic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition of the trade topic: messages, first and last offsets and times, and
     how many messages are accepted."""
@@ -82,6 +87,7 @@ def topic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def topic_stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-stock summary straight from the topic, timed by broker time, ties by position."""
     trades = decoded_trades(read_topic_messages(spark, tables_dir))
@@ -114,6 +120,7 @@ def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return landed_messages(read_landing_lines(spark, landing_dir)).select(*LANDED_COLUMNS)
 
 
+@job
 def land_topic_messages(spark: SparkSession, tables_dir: str, max_records_per_file: int | None = None) -> DataFrame:
     """Land every accepted trade message as a stamped JSON document, partitioned by arrival
     date, quarantining the rest; returns the landing table."""
@@ -124,6 +131,7 @@ def land_topic_messages(spark: SparkSession, tables_dir: str, max_records_per_fi
     return read_landed(spark, landing)
 
 
+@job
 def drain_landing_on_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land everything pending and stop; a second run on the same checkpoint adds nothing."""
     _, topic, landing, quarantine, ckpt = _landing_parts(spark, "drain-landing")
@@ -168,6 +176,7 @@ def _run_then_stop_midway(spark: SparkSession, job: LandingJob, poll_seconds: fl
             q.stop()
 
 
+@job
 def resume_topic_landing(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
     """Land the topic over several runs on one checkpoint: each run continues from the saved
     positions, one run is stopped mid-way, and the last run drains the rest."""
@@ -184,6 +193,7 @@ def resume_topic_landing(spark: SparkSession, tables_dir: str, slices: int = 3)
     return read_landed(spark, landing)
 
 
+@job
 def landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land accepted messages and read the landing table back as typed trades."""
     _, topic, landing, quarantine, ckpt = _landing_parts(spark, "landing-roundtrip")
@@ -202,6 +212,7 @@ def landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def roll_landing_files(spark: SparkSession, tables_dir: str, cap: int = 100) -> DataFrame:
     """Land with at most ``cap`` records per file; per arrival date, the records and files
     written and the largest file."""
@@ -239,6 +250,7 @@ def _topic_summary_stream(spark: SparkSession, topic: MessageTable, ws: str) ->
     return store, [q1, q2]
 
 
+@job
 def topic_price_board(spark: SparkSession, tables_dir: str, slices: int = 2) -> DataFrame:
     """Price board straight from the topic: a streaming summary subscribed from the earliest
     position, restarted between slices, upserting the snapshot; board from the snapshot."""
@@ -255,6 +267,7 @@ def topic_price_board(spark: SparkSession, tables_dir: str, slices: int = 2) ->
     return to_board(current)
 
 
+@job
 def topic_stream_price_board(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
     """The streaming chain topic -> landing table -> running summary -> snapshot -> board."""
     ws, topic, landing, quarantine, ckpt = _landing_parts(spark, "topic-stream-board")

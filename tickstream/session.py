@@ -38,10 +38,23 @@ def build_session(master: str | None = None, app_name: str = "tickstream", **con
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Settings that a job needs for correct results, applied to an existing session."""
+    """Settings that a job needs for correct results, applied to an existing session: a JSON
+    document that repeats a key keeps the last value instead of failing the task."""
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
+def job(fn):
+    """Marks a job function ``(spark, tables_dir, ...)``: applies the job settings first."""
+    import functools
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        apply_job_settings(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
