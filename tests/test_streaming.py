@@ -1,5 +1,6 @@
 """Stream-equals-batch and recovery scenarios of the running summary."""
 
+import os
 import random
 
 from fixtures import EDGE_BOARD, edge_record_rows
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from tickstream.operators.board import to_board
 from tickstream.operators.summary import summarize
 from tickstream.operators.trades import accepted_trades, typed_trades
+from tickstream.plans import history
 from tickstream.sources.landing import land_records
 from tickstream.sources.schemas import TRADE_RECORD_SCHEMA
 from tickstream.sources.snapshot import SnapshotStore
+from tickstream.sources.tables import read_trade_records
 from tickstream.streaming.summary import SummaryJob, state_per_batch
 
 
@@ -88,3 +91,12 @@ def test_compaction_during_the_stream_keeps_reads_equal(spark, tmp_path):
     assert store.committed_base() is not None
     batch = summarize(accepted_trades(typed_trades(spark.createDataFrame(rows, TRADE_RECORD_SCHEMA))))
     assert sorted(map(tuple, store.current().collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_backlog_in_small_batches_equals_one_batch(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    whole = history.stream_summary_snapshot(spark, tables)
+    one_file_each = history.stream_summary_snapshot(spark, tables, max_files_per_trigger=1)
+    assert sorted(map(tuple, one_file_each.collect())) == sorted(map(tuple, whole.collect()))
+    batch = summarize(accepted_trades(typed_trades(read_trade_records(spark, tables))))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, batch.collect()))

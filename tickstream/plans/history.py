@@ -30,6 +30,9 @@ from tickstream.streaming.summary import SummaryJob, Trigger, await_first_batch,
 DEFAULT_AS_OF_BATCH = 9
 DEFAULT_RETENTION_CUTOFF = "2024-03-25"
 DEFAULT_REFRESH_INTERVAL = "50 seconds"
+# Files per micro-batch when a stream catches up on a backlog: with landing files of about
+# 128 MB, one batch is about 128 GB, one task per file.
+BACKLOG_FILES_PER_BATCH = 1000
 
 
 class DayReplayRun:
@@ -54,11 +57,28 @@ class DayReplayRun:
 
 
 @job
-def stream_summary_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The durable snapshot after streaming every landing day; equals the batch summary."""
-    run = DayReplayRun(spark, tables_dir, "stream-snapshot")
-    run.run_days()
-    return run.store.current()
+def stream_summary_snapshot(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = BACKLOG_FILES_PER_BATCH
+) -> DataFrame:
+    """The durable snapshot after the streaming summary has taken in the whole landing table;
+    equals the batch summary.
+
+    The landing table is already there when the query starts, as after an outage or on a
+    first run, so the query reads the backlog in micro-batches of at most
+    ``max_files_per_trigger`` files and stops when it has caught up.
+    """
+    ws = job_workspace(spark, "stream-snapshot")
+    landing = f"{ws}/landing"
+    land_records(read_trade_records(spark, tables_dir), landing)
+    store = SnapshotStore(spark, f"{ws}/snapshot")
+    SummaryJob(
+        landing,
+        store,
+        f"{ws}/checkpoints/summary",
+        quarantine_dir=f"{ws}/quarantine",
+        max_files_per_trigger=max_files_per_trigger,
+    ).run_available(spark)
+    return store.current()
 
 
 @job
