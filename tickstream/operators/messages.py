@@ -44,17 +44,29 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
-def parse_document(text: Column) -> tuple[Column, Column, Column]:
-    """``(document map, encoding, document text)`` of a JSON text holding an object, plain
-    or doubly encoded. All three are null when the text holds no object."""
+def parse_document(text: Column) -> Column:
+    """The document map of a JSON text holding an object, plain or doubly encoded; null
+    when the text holds no object."""
     plain = F.from_json(text, DOCUMENT_MAP)
-    starts_as_string = F.ltrim(text).startswith('"')
-    inner = F.when(plain.isNull() & starts_as_string, F.get_json_object(text, "$"))
-    double = F.from_json(inner, DOCUMENT_MAP)
-    doc = F.coalesce(plain, double)
-    encoding = F.when(plain.isNotNull(), F.lit("plain")).when(double.isNotNull(), F.lit("double"))
-    doc_text = F.when(plain.isNotNull(), text).when(double.isNotNull(), inner)
-    return doc, encoding, doc_text
+    double = F.from_json(F.when(_starts_as_string(text), F.get_json_object(text, "$")), DOCUMENT_MAP)
+    # coalesce evaluates the second parse only when the first gives no object.
+    return F.coalesce(plain, double)
+
+
+def _starts_as_string(text: Column) -> Column:
+    return F.ltrim(text).startswith('"')
+
+
+def document_encoding(text: Column, doc: Column) -> tuple[Column, Column]:
+    """``(encoding, document text)`` of a parsed value, from its text and its parsed map.
+
+    A text that opens with a quote cannot hold a plain object, so a document parsed from it
+    was doubly encoded; any other document was plain. Neither needs another parse.
+    """
+    double = _starts_as_string(text)
+    encoding = F.when(doc.isNotNull(), F.when(double, F.lit("double")).otherwise(F.lit("plain")))
+    doc_text = F.when(doc.isNotNull(), F.when(double, F.get_json_object(text, "$")).otherwise(text))
+    return encoding, doc_text
 
 
 def _string_field(doc: Column, name: str) -> Column:
@@ -85,8 +97,9 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     raw = value_text(F.col("value"))
     df = messages.withColumn("raw", raw)
-    doc, encoding, doc_text = parse_document(F.col("raw"))
-    df = df.withColumn("doc", doc).withColumn("encoding", encoding).withColumn("doc_text", doc_text)
+    df = df.withColumn("doc", parse_document(F.col("raw")))
+    encoding, doc_text = document_encoding(F.col("raw"), F.col("doc"))
+    df = df.withColumn("encoding", encoding).withColumn("doc_text", doc_text)
     stock = _text_field(F.col("doc"), "stock")
     df = df.withColumn("stock", stock)
     outcome = (
@@ -115,7 +128,12 @@ def trade_fields(doc: Column) -> list[Column]:
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("outcome") == F.lit(ACCEPTED))
+    """Messages with the accepted outcome: exactly those whose document has a stock.
+
+    Filtering on the stock itself, rather than on the outcome, keeps the condition Spark
+    pushes below the decoding to one parse of the value.
+    """
+    return decoded.where(F.col("stock").isNotNull())
 
 
 def quarantined(decoded: DataFrame, ids: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

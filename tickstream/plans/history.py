@@ -1,9 +1,10 @@
 """Jobs of the running summary over the landing table read as a stream.
 
-Their input is the landed trade records replayed into a landing table one landing day per
-micro-batch (batch 0 is the earliest day), so that every batch boundary is reproducible:
-the snapshot's history, the changelog and the summary as of a given batch are all defined
-by landing day.
+Jobs whose answer is defined per batch replay the landed trade records into a landing table
+one landing day per micro-batch (batch 0 is the earliest day), so that every batch boundary
+is reproducible: the snapshot's history, the changelog and the summary as of a given batch
+are all defined by landing day. Jobs that only need the final snapshot start on the whole
+landing table and read it as a backlog in bounded micro-batches.
 """
 
 from __future__ import annotations
@@ -207,16 +208,25 @@ def landing_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def rebuild_summary_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rebuild_summary_from_landing(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = BACKLOG_FILES_PER_BATCH
+) -> DataFrame:
     """Rebuild the snapshot from the whole landing table under a new versioned checkpoint,
-    then publish it in one step."""
+    reading it in micro-batches of at most ``max_files_per_trigger`` files, then publish it
+    in one step."""
     ws = job_workspace(spark, "rebuild-summary")
     landing = f"{ws}/landing"
     land_records(read_trade_records(spark, tables_dir), landing)
     published = VersionedTable(spark, f"{ws}/published_snapshot")
     version = (published.current_version() or 0) + 1
     store = SnapshotStore(spark, f"{ws}/summary/v{version}/snapshot")
-    SummaryJob(landing, store, f"{ws}/summary/v{version}/checkpoint", quarantine_dir=f"{ws}/quarantine").run_available(spark)
+    SummaryJob(
+        landing,
+        store,
+        f"{ws}/summary/v{version}/checkpoint",
+        quarantine_dir=f"{ws}/quarantine",
+        max_files_per_trigger=max_files_per_trigger,
+    ).run_available(spark)
     published.commit(store.current())
     return published.read()
 
