@@ -123,12 +123,14 @@ def test_landing_labels(spark):
 
 def test_json_string_literal_round_trips(spark):
     # Made-up document texts with quotes, backslashes, control characters and non-ASCII.
-    texts = ['{"a": "x\\"y"}', 'tab\there\nline', "back\\slash", "\x00\x01\x1f", "café €", "plain"]
+    texts = ['{"a": "x\\"y"}', 'tab\there\nline', "back\\slash", "\x00\x01\x1f", 'bell\x07 "q" \\', "café €", "plain", "\x7f"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     out = [r[0] for r in df.select(json_string_literal(F.col("t"))).collect()]
     for t, lit in zip(texts, out):
         assert json.loads(lit) == t
     assert out[1] == '"tab\\u0009here\\u000aline"'
+    assert out[4] == '"bell\\u0007 \\"q\\" \\\\"'
+    assert out[-1] == '"\x7f"'
 
 
 def test_landing_label_round_trips(spark):

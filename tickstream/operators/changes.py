@@ -60,8 +60,12 @@ def json_string_literal(text: Column) -> Column:
     """
     out = F.regexp_replace(text, r"\\", r"\\\\")
     out = F.regexp_replace(out, '"', '\\\\"')
+    escaped = out
     for code in range(0x20):
-        out = F.replace(out, F.lit(chr(code)), F.lit("\\u%04x" % code))
+        escaped = F.replace(escaped, F.lit(chr(code)), F.lit("\\u%04x" % code))
+    # Documents rarely hold control characters: one scan decides whether the 32 replacements
+    # need to run at all.
+    out = F.when(text.rlike(r"[\x00-\x1f]"), escaped).otherwise(out)
     return F.concat(F.lit('"'), out, F.lit('"'))
 
 
