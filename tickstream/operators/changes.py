@@ -94,12 +94,14 @@ def rejected_documents(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_
     docs = parsed_documents(events, db, coll)
     stock = F.variant_get(F.col("doc").getItem("stock"), "$", "string")
     reason = F.when(F.col("doc").isNull(), F.lit(NOT_OBJECT)).when(stock.isNull(), F.lit(NO_STOCK))
-    return docs.select(
+    # A reason exists exactly when there is no stock (a document that is no object has
+    # none); filtering on the stock keeps the pushed-down condition to one parse.
+    return docs.where(stock.isNull()).select(
         "token",
         F.col("operationType").alias("operation_type"),
         reason.alias("reason"),
         F.col("fullDocument").alias("document"),
-    ).where(F.col("reason").isNotNull())
+    )
 
 
 def change_trades(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_COLL) -> DataFrame:

@@ -137,8 +137,12 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 
 def quarantined(decoded: DataFrame, ids: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Rejected messages with their identifying columns, reason and raw text."""
-    return decoded.where(F.col("outcome") != F.lit(ACCEPTED)).select(
+    """Rejected messages with their identifying columns, reason and raw text.
+
+    A message is rejected exactly when its document has no stock; filtering on that keeps
+    the pushed-down condition to one parse of the value.
+    """
+    return decoded.where(F.col("stock").isNull()).select(
         *ids, F.col("outcome").alias("reason"), "raw"
     )
 
