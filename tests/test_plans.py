@@ -3,7 +3,9 @@ pruned and pushed-down scans."""
 
 import os
 
+from tickstream.operators.messages import decode, decoded_trades, quarantined
 from tickstream.plans import records, topic
+from tickstream.sources.tables import read_topic_messages
 
 
 def plan_text(df) -> str:
@@ -32,3 +34,14 @@ def test_topic_filter_is_pushed_to_the_scan(spark, data_root):
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,tradecap.bourse.fills)]" in plan
     assert "Python" not in plan
+
+
+def test_each_message_value_is_parsed_once_per_operator(spark, data_root):
+    # The document expression holds two parses (plain, then doubly encoded, which runs only
+    # when the first gives no object). The filter Spark pushes below the projection may hold
+    # one copy of it and the projection another; more copies would parse every value again.
+    messages = read_topic_messages(spark, os.path.join(data_root, "sf0.001"))
+    for df in (decoded_trades(messages), quarantined(decode(messages))):
+        # The scan node only lists the filter it was handed; it evaluates nothing.
+        operators = [line for line in plan_text(df).split("\n") if "FileScan" not in line]
+        assert sum(line.count("from_json(") for line in operators) <= 4
