@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tickstream.operators.board import to_board
 from tickstream.operators.summary import freshness
 from tickstream.operators.trades import TYPED_TRADE_COLUMNS, accepted_trades, rejected_records, typed_trades
 from tickstream.session import job, job_workspace
+from tickstream.sources.batches import BatchTable
 from tickstream.sources.landing import land_records, read_landing_stream
 from tickstream.sources.snapshot import SnapshotStore
 from tickstream.sources.tables import read_trade_records
@@ -178,33 +180,40 @@ def periodic_summary_refresh(spark: SparkSession, tables_dir: str, interval: str
 @job
 def landing_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New landing files picked up as they appear (here in reverse day order) and read into
-    typed trades under the declared schema; records without a stock go to the rejects."""
+    typed trades under the declared schema; records without a stock go to the rejects.
+
+    One query reads each file once: every micro-batch is kept for the two writes, typed
+    trades and rejects, each into its own committed batch folder, so a batch that runs
+    again after a failure rewrites only what it had not committed.
+    """
     ws = job_workspace(spark, "landing-scan")
     replay = LandingReplay(spark, read_trade_records(spark, tables_dir), ws)
+    trades_out = BatchTable(spark, f"{ws}/trades")
+    rejects_out = BatchTable(spark, f"{ws}/rejects")
+
+    def trades_of(raw: DataFrame) -> DataFrame:
+        return accepted_trades(typed_trades(raw)).select(*TYPED_TRADE_COLUMNS)
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            trades_out.write(trades_of(batch), batch_id)
+            rejects_out.write(rejected_records(batch), batch_id)
+        finally:
+            batch.unpersist()
 
     def run() -> None:
-        raw = read_landing_stream(spark, replay.landing_dir)
-        trades = accepted_trades(typed_trades(raw)).select(*TYPED_TRADE_COLUMNS)
-        q1 = (
-            trades.writeStream.format("parquet")
-            .option("path", f"{ws}/trades")
-            .option("checkpointLocation", f"{ws}/checkpoints/trades")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q2 = (
-            rejected_records(raw)
-            .writeStream.format("parquet")
-            .option("path", f"{ws}/rejects")
-            .option("checkpointLocation", f"{ws}/checkpoints/rejects")
+        q = (
+            read_landing_stream(spark, replay.landing_dir)
+            .writeStream.foreachBatch(write_both)
+            .option("checkpointLocation", f"{ws}/checkpoints/scan")
             .trigger(availableNow=True)
             .start()
         )
-        q1.awaitTermination()
-        q2.awaitTermination()
+        q.awaitTermination()
 
     replay.run(run, list(reversed(replay.days())))
-    return spark.read.parquet(f"{ws}/trades")
+    return trades_out.read(trades_of(read_landing_stream(spark, replay.landing_dir)).schema)
 
 
 @job
