@@ -1,6 +1,8 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tickstream.functions import (
@@ -95,6 +97,24 @@ def test_price_text_matches_printf(spark, value, text):
         assert text == "%.2f" % value
 
 
+# Doubles a price column may hold: any magnitude up to 1e15, values one thousandth apart
+# (where the third decimal is a 5 and printf's rounding of the exact binary value decides),
+# and values near zero on either side.
+PRICES = st.one_of(
+    st.floats(min_value=-1e15, max_value=1e15, allow_nan=False),
+    st.integers(min_value=-10**9, max_value=10**9).map(lambda k: k / 1000),
+    st.floats(min_value=-0.01, max_value=0.01, allow_nan=False),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(PRICES, min_size=1, max_size=200))
+def test_price_text_matches_printf_on_generated_prices(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = {r["i"]: r["t"] for r in df.select("i", price_text("x").alias("t")).collect()}
+    assert [got[i] for i in range(len(values))] == ["%.2f" % v for v in values]
+
+
 def test_percent_change_rules(spark):
     rows = [(12.5, 9.0), (None, 4.0), (3.0, 0.0), (3.0, None), (0.125, -1.0), (1.0, float("nan")), (float("nan"), 2.0)]
     df = spark.createDataFrame(rows, "c double, b double")

@@ -17,18 +17,48 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Magnitudes from which a double's spacing reaches 1/64 (2**46), and beyond which it no
+# longer fits a long (2**63).
+_COARSE_FROM = float(2**46)
+_LONG_LIMIT = float(2**63)
+
+
+def _coarse_price_text(v: Column) -> Column:
+    """``%.2f`` of a double with ``2**46 <= |v| < 2**63``, from its exact binary value.
+
+    Such a double is a whole number plus k/64; k/64 is exactly ``k * 15625`` millionths,
+    which is rounded half to even to hundredths, as ``printf`` does.
+    """
+    a = F.abs(v)
+    whole = F.floor(a)
+    millionths = ((a - whole) * F.lit(64.0)).cast("int") * F.lit(15625)
+    hundredths = F.floor(millionths / F.lit(10000)).cast("int")
+    rest = millionths % F.lit(10000)
+    round_up = (rest > 5000) | ((rest == 5000) & (hundredths % 2 == 1))
+    hundredths = hundredths + round_up.cast("int")
+    whole = whole.cast("long") + (hundredths == 100).cast("long")
+    cents = F.lpad((hundredths % 100).cast("string"), 2, "0")
+    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, whole.cast("string"), F.lit("."), cents)
+
+
 def price_text(value: Column | str) -> Column:
     """Two-decimal text of a double, as C's ``%.2f`` writes it; null stays null.
 
     ``format_number`` rounds the exact binary value half to even (2.675 gives 2.67), like
-    ``printf``; it only adds thousands separators and spells non-finite values differently.
+    ``printf``, as long as the double's shortest digits reach the second decimal; it only
+    adds thousands separators and spells non-finite values differently. From ``2**46`` up,
+    where doubles lie 1/64 or more apart, it pads the shortest digits with zeros instead,
+    so those magnitudes are written from their exact value.
     """
     v = _col(value)
     digits = F.regexp_replace(F.format_number(v, 2), ",", "")
+    a = F.abs(v)
     return (
         F.when(F.isnan(v), F.lit("nan"))
         .when(v == F.lit(float("inf")), F.lit("inf"))
         .when(v == F.lit(float("-inf")), F.lit("-inf"))
+        .when((a >= F.lit(_COARSE_FROM)) & (a < F.lit(_LONG_LIMIT)), _coarse_price_text(v))
         .otherwise(digits)
     )
 
