@@ -1,4 +1,6 @@
+import datetime
 import json
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -115,6 +117,42 @@ def test_price_text_matches_printf_on_generated_prices(spark, values):
     assert [got[i] for i in range(len(values))] == ["%.2f" % v for v in values]
 
 
+def _local_time_or_none(text):
+    """The accepted local time of a text by the stated rule, else None."""
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, sec = (int(g) for g in m.groups()[:6])
+    micros = int((m.group(7) or "").ljust(6, "0"))
+    try:
+        return datetime.datetime(y, mo, d, h, mi, sec, micros)
+    except ValueError:
+        return None
+
+
+# Date-time texts near and past every field's limits, with either separator and up to
+# seven fraction digits.
+LOCAL_TIME_TEXTS = st.builds(
+    lambda y, mo, d, h, mi, sec, frac, sep: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{sec:02d}{frac}",
+    st.integers(1, 9999),
+    st.integers(0, 13),
+    st.integers(0, 32),
+    st.integers(0, 25),
+    st.integers(0, 61),
+    st.integers(0, 61),
+    st.one_of(st.just(""), st.text("0123456789", min_size=1, max_size=7).map(lambda f: "." + f)),
+    st.sampled_from(["T", "T", "T", " "]),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(LOCAL_TIME_TEXTS, min_size=1, max_size=200))
+def test_parse_local_time_matches_the_rule_on_generated_texts(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = {r["i"]: r["t"] for r in df.select("i", parse_local_time("s").alias("t")).collect()}
+    assert [got[i] for i in range(len(texts))] == [_local_time_or_none(t) for t in texts]
+
+
 def test_percent_change_rules(spark):
     rows = [(12.5, 9.0), (None, 4.0), (3.0, 0.0), (3.0, None), (0.125, -1.0), (1.0, float("nan")), (float("nan"), 2.0)]
     df = spark.createDataFrame(rows, "c double, b double")
