@@ -117,6 +117,45 @@ def test_price_text_matches_printf_on_generated_prices(spark, values):
     assert [got[i] for i in range(len(values))] == ["%.2f" % v for v in values]
 
 
+def _number_or_none(text):
+    """The value of a numeric text by the stated rule, else None; NaN as the text "nan"."""
+    pad = " \t\n\x0b\f\r"
+    body = r"(?:[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)|NaN)"
+    if not re.fullmatch(f"[{pad}]*{body}[{pad}]*", text):
+        return None
+    v = float(text.strip(pad))
+    return "nan" if v != v else v
+
+
+# Signed decimals with optional fraction and exponent, the spelled-out specials, white-space
+# padding and now and then a stray character that makes the text no number.
+NUMBER_TEXTS = st.builds(
+    lambda pad1, sign, body, pad2, junk: f"{pad1}{sign}{body}{pad2}{junk}",
+    st.sampled_from(["", "", " ", "\t", " \n"]),
+    st.sampled_from(["", "", "+", "-"]),
+    st.one_of(
+        st.builds(
+            lambda i, f, e: f"{i}{f}{e}",
+            st.text("0123456789", max_size=20),
+            st.one_of(st.just(""), st.text("0123456789", max_size=20).map(lambda f: "." + f)),
+            st.one_of(st.just(""), st.integers(-400, 400).map(lambda e: f"e{e}"), st.integers(0, 9).map(lambda e: f"E+{e}")),
+        ),
+        st.sampled_from(["Infinity", "NaN", "inf", "nan", "1.5d", "0x1F", "1,5", "--1", "1e", "."]),
+    ),
+    st.sampled_from(["", "", " ", "\r\n"]),
+    st.sampled_from([""] * 8 + ["x", "%", "."]),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(NUMBER_TEXTS, min_size=1, max_size=200))
+def test_parse_number_matches_the_rule_on_generated_texts(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    out = df.select("i", parse_number("s").alias("v")).collect()
+    got = {r["i"]: ("nan" if r["v"] is not None and r["v"] != r["v"] else r["v"]) for r in out}
+    assert [got[i] for i in range(len(texts))] == [_number_or_none(t) for t in texts]
+
+
 def _local_time_or_none(text):
     """The accepted local time of a text by the stated rule, else None."""
     m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?", text)
