@@ -203,6 +203,38 @@ def test_percent_change_rules(spark):
     assert labels[0][0] == "38.89%"
 
 
+def _change(c, b):
+    """The change by the stated rule: defined for a current price and a positive base."""
+    if c is None or b is None or b != b or not b > 0:
+        return None
+    return ((c - b) / b) * 100
+
+
+# Price pairs: ordinary prices, zero, negative and missing values.
+PRICE_PAIRS = st.tuples(
+    st.one_of(st.none(), st.floats(min_value=-1e6, max_value=1e6, allow_nan=False)),
+    st.one_of(st.none(), st.just(0.0), st.floats(min_value=-1e6, max_value=1e6, allow_nan=False)),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(PRICE_PAIRS, min_size=1, max_size=200))
+def test_change_label_matches_the_rule_on_generated_prices(spark, pairs):
+    df = spark.createDataFrame([(i, c, b) for i, (c, b) in enumerate(pairs)], "i int, c double, b double")
+    out = df.select("i", percent_text(percent_change("c", "b")).alias("t")).collect()
+    got = {r["i"]: r["t"] for r in out}
+    for i, (c, b) in enumerate(pairs):
+        change = _change(c, b)
+        if change is None:
+            assert got[i] is None
+        elif abs(change) < 2.0**63:
+            assert got[i] == "%.2f%%" % change
+        else:
+            # A tiny base gives a change past 2**63: the label is the same double, written
+            # with its shortest digits where printf writes the whole binary expansion.
+            assert got[i].endswith(".00%") and float(got[i][:-1]) == change
+
+
 def test_time_text_has_six_digits(spark):
     df = spark.createDataFrame([("2024-03-04T09:15:04",)], "s string")
     assert df.select(iso_micros_text(parse_local_time("s"))).first()[0] == "2024-03-04T09:15:04.000000"
