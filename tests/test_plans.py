@@ -3,9 +3,15 @@ pruned and pushed-down scans."""
 
 import os
 
+from fixtures import edge_record_rows
+
 from tickstream.operators.messages import decode, decoded_trades, quarantined
 from tickstream.plans import records, topic
+from tickstream.sources.landing import land_records
+from tickstream.sources.schemas import TRADE_RECORD_SCHEMA
+from tickstream.sources.snapshot import SnapshotStore
 from tickstream.sources.tables import read_topic_messages
+from tickstream.streaming.summary import SummaryJob, Trigger
 
 
 def plan_text(df) -> str:
@@ -45,3 +51,19 @@ def test_each_message_value_is_parsed_once_per_operator(spark, data_root):
         # The scan node only lists the filter it was handed; it evaluates nothing.
         operators = [line for line in plan_text(df).split("\n") if "FileScan" not in line]
         assert sum(line.count("from_json(") for line in operators) <= 4
+
+
+def test_running_summary_combines_before_its_shuffle_and_state(spark, tmp_path):
+    # A stock holding a large share of the rows must reach the state store as partial rows,
+    # one per task and micro-batch, not as its raw rows.
+    landing = str(tmp_path / "landing")
+    land_records(spark.createDataFrame(edge_record_rows(), TRADE_RECORD_SCHEMA), landing)
+    job = SummaryJob(landing, SnapshotStore(spark, str(tmp_path / "snapshot")), str(tmp_path / "ckpt"))
+    (query,) = job.start(spark, Trigger(available_now=True))
+    query.awaitTermination()
+    plan = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    assert "StateStoreSave" in plan and "StateStoreRestore" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    below_shuffle = plan[plan.index("Exchange hashpartitioning"):]
+    assert "partial_count" in below_shuffle and "partial_min" in below_shuffle
+    assert "Python" not in plan and "ArrowEval" not in plan
