@@ -17,10 +17,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Magnitudes from which a double's spacing reaches 1/64 (2**46), and beyond which it no
-# longer fits a long (2**63).
+# Magnitudes from which a double's spacing reaches 1/64 (2**46), beyond which it no longer
+# fits a long (2**63), and up to which its two 62-bit halves fit 38-digit decimals (2**125).
 _COARSE_FROM = float(2**46)
 _LONG_LIMIT = float(2**63)
+_DECIMAL_LIMIT = float(2**125)
+_HALF = float(2**62)
 
 
 def _coarse_price_text(v: Column) -> Column:
@@ -42,6 +44,24 @@ def _coarse_price_text(v: Column) -> Column:
     return F.concat(sign, whole.cast("string"), F.lit("."), cents)
 
 
+def _huge_price_text(v: Column) -> Column:
+    """``%.2f`` of a double with ``2**63 <= |v| < 2**125``, from its exact value.
+
+    Such a double is a whole number ``high * 2**62 + low`` whose two parts are exact longs;
+    38-digit decimals hold their exact sum.
+    """
+    a = F.abs(v)
+    high = F.floor(a / F.lit(_HALF))
+    low = a - high * F.lit(_HALF)
+
+    def whole(x: Column) -> Column:
+        return x.cast("long").cast("decimal(38,0)")
+
+    exact = whole(high) * F.lit(2**62).cast("decimal(38,0)") + whole(low)
+    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, exact.cast("string"), F.lit(".00"))
+
+
 def price_text(value: Column | str) -> Column:
     """Two-decimal text of a double, as C's ``%.2f`` writes it; null stays null.
 
@@ -49,7 +69,8 @@ def price_text(value: Column | str) -> Column:
     ``printf``, as long as the double's shortest digits reach the second decimal; it only
     adds thousands separators and spells non-finite values differently. From ``2**46`` up,
     where doubles lie 1/64 or more apart, it pads the shortest digits with zeros instead,
-    so those magnitudes are written from their exact value.
+    so magnitudes from there to ``2**125`` (about 4.3e37) are written from their exact
+    value; larger ones keep the padded shortest digits.
     """
     v = _col(value)
     digits = F.regexp_replace(F.format_number(v, 2), ",", "")
@@ -59,6 +80,7 @@ def price_text(value: Column | str) -> Column:
         .when(v == F.lit(float("inf")), F.lit("inf"))
         .when(v == F.lit(float("-inf")), F.lit("-inf"))
         .when((a >= F.lit(_COARSE_FROM)) & (a < F.lit(_LONG_LIMIT)), _coarse_price_text(v))
+        .when((a >= F.lit(_LONG_LIMIT)) & (a < F.lit(_DECIMAL_LIMIT)), _huge_price_text(v))
         .otherwise(digits)
     )
 
