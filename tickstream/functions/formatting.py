@@ -22,7 +22,7 @@ def _col(c: Column | str) -> Column:
 _COARSE_FROM = float(2**46)
 _LONG_LIMIT = float(2**63)
 _DECIMAL_LIMIT = float(2**125)
-_HALF = float(2**62)
+_HIGH_UNIT = float(2**62)
 
 
 def _coarse_price_text(v: Column) -> Column:
@@ -51,8 +51,8 @@ def _huge_price_text(v: Column) -> Column:
     38-digit decimals hold their exact sum.
     """
     a = F.abs(v)
-    high = F.floor(a / F.lit(_HALF))
-    low = a - high * F.lit(_HALF)
+    high = F.floor(a / F.lit(_HIGH_UNIT))
+    low = a - high * F.lit(_HIGH_UNIT)
 
     def whole(x: Column) -> Column:
         return x.cast("long").cast("decimal(38,0)")
