@@ -264,6 +264,27 @@ def test_json_string_literal_round_trips(spark):
     assert out[-1] == '"\x7f"'
 
 
+# Arbitrary texts, weighted towards the characters a JSON string literal must escape.
+LITERAL_TEXTS = st.text(
+    st.one_of(st.sampled_from('"\\/\x00\x07\x08\t\n\x0c\r\x1f\x7f\x85\u2028'), st.characters()),
+    max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(LITERAL_TEXTS, min_size=1, max_size=100))
+def test_json_string_literal_round_trips_on_generated_texts(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["lit"] for r in df.select("i", json_string_literal(F.col("t")).alias("lit")).collect()}
+    for i, t in enumerate(texts):
+        lit = got[i]
+        assert json.loads(lit) == t
+        # Only quotes, backslashes and U+0000 to U+001F are escaped; the rest is kept as is.
+        inner = lit[1:-1]
+        assert not re.search(r"[\x00-\x1f]", inner)
+        assert len(inner) == len(t) + sum(1 if c in '"\\' else 5 if c < " " else 0 for c in t)
+
+
 def test_landing_label_round_trips(spark):
     df = spark.createDataFrame([("landing/trades_20240304091500_c00.json",)], "f string")
     assert df.select(landing_label_text(landing_label_time("f"))).first()[0] == "20240304091500"
