@@ -288,3 +288,56 @@ def test_json_string_literal_round_trips_on_generated_texts(spark, texts):
 def test_landing_label_round_trips(spark):
     df = spark.createDataFrame([("landing/trades_20240304091500_c00.json",)], "f string")
     assert df.select(landing_label_text(landing_label_time("f"))).first()[0] == "20240304091500"
+
+
+def _fixed_width_time(digits):
+    """The date-time of ``yyyyMMdd[HHmmss]`` read field by field, else None."""
+    widths = (4, 2, 2, 2, 2, 2)[: 3 if len(digits) == 8 else 6]
+    fields, at = [], 0
+    for w in widths:
+        fields.append(int(digits[at : at + w]))
+        at += w
+    try:
+        return datetime.datetime(*fields)
+    except ValueError:
+        return None
+
+
+def _label_time_or_none(path):
+    m = re.search(r"trades_([0-9]{14})", path)
+    return _fixed_width_time(m.group(1)) if m else None
+
+
+def _label_day_or_none(path):
+    m = re.search(r"trades_([0-9]{8})", path)
+    t = _fixed_width_time(m.group(1)) if m else None
+    return t.date() if t else None
+
+
+# Landing file paths whose 14-digit label runs past every field's limits, some without a
+# label, some with a shorter one.
+def _landing_path(folder, y, mo, d, h, mi, sec, digits):
+    label = f"{y:04d}{mo:02d}{d:02d}{h:02d}{mi:02d}{sec:02d}"[:digits]
+    return f"{folder}trades_{label}_c00.json"
+
+
+LANDING_PATHS = st.builds(
+    _landing_path,
+    st.sampled_from(["", "landing/", "s3a://bucket/landing/received_date=2024-03-04/"]),
+    st.integers(1000, 9999),
+    st.integers(0, 13),
+    st.integers(0, 32),
+    st.integers(0, 24),
+    st.integers(0, 60),
+    st.integers(0, 60),
+    st.sampled_from([14, 14, 14, 8, 10]),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(LANDING_PATHS, min_size=1, max_size=100))
+def test_landing_labels_match_strptime_on_generated_paths(spark, paths):
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, f string")
+    out = df.select("i", landing_label_time("f").alias("t"), landing_day("f").alias("d")).collect()
+    got = {r["i"]: (r["t"], r["d"]) for r in out}
+    assert [got[i] for i in range(len(paths))] == [(_label_time_or_none(p), _label_day_or_none(p)) for p in paths]
