@@ -47,7 +47,7 @@ class ChunkEncoder:
     once and kept, up to ``most`` chunks at a time.
     """
 
-    def __init__(self, path: str, most: int = 2_000_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         # Whether a token's text begins with a space, which the vocabulary writes as U+0120.
         self.begins_chunk = np.zeros(self.tokenizer.get_vocab_size(), bool)

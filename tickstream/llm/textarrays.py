@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 # Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1_000_000
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
