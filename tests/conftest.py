@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.checkpoint.dir", str(checkpoints))
         .getOrCreate()
     )

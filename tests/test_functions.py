@@ -266,7 +266,7 @@ def test_json_string_literal_round_trips(spark):
 
 # Arbitrary texts, weighted towards the characters a JSON string literal must escape.
 LITERAL_TEXTS = st.text(
-    st.one_of(st.sampled_from('"\\/\x00\x07\x08\t\n\x0c\r\x1f\x7f\x85\u2028'), st.characters()),
+    st.one_of(st.sampled_from('"\\/\x00\x07\x08\t\n\x0c\r\x1f\x7f\x85\u2028'), st.characters(codec="utf-8")),
     max_size=40,
 )
 
@@ -341,3 +341,8 @@ def test_landing_labels_match_strptime_on_generated_paths(spark, paths):
     out = df.select("i", landing_label_time("f").alias("t"), landing_day("f").alias("d")).collect()
     got = {r["i"]: (r["t"], r["d"]) for r in out}
     assert [got[i] for i in range(len(paths))] == [(_label_time_or_none(p), _label_day_or_none(p)) for p in paths]
+
+
+def test_a_time_followed_by_a_line_break_is_no_time(spark):
+    df = spark.createDataFrame([("2024-03-05T10:00:00",), ("2024-03-05T10:00:00\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_local_time("t")).collect()] == [False, True]

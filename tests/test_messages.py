@@ -25,6 +25,12 @@ VALUES = [
     ('42', "not_object", None, None),
     ('null', "not_object", None, None),
     (None, "null_value", None, None),
+    ('{"stock":"ALFA"} junk', "not_json", None, None),
+    ('{"stock":"ALFA"}{"stock":"BETA"}', "not_json", None, None),
+    ("{'stock':'ALFA'}", "not_json", None, None),
+    ('{"stock":"ALFA","price":"1","x":{"a":1,"a":2}}', "accepted", "plain", 1.0),
+    ('{"stock":"BETA","price":"2","stock":"ALFA","price":"1"}', "accepted", "plain", 1.0),
+    ('\n"{\\"stock\\":\\"ALFA\\",\\"price\\":\\"1\\"}"', "accepted", "double", 1.0),
 ]
 
 

@@ -62,3 +62,12 @@ def test_empty_snapshot_reads_empty(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "snap"))
     assert store.current().count() == 0
     assert store.history().columns[0] == "batch_id"
+
+
+def test_compaction_past_the_newest_batch_hides_nothing_written_later(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "snap"))
+    store.upsert(rows(spark, [("A", 1, 1.0, 1.0, 1.0, 1.0)]), 0)
+    assert store.compact(9)
+    store.upsert(rows(spark, [("A", 2, 1.0, 1.0, 1.0, 1.0), ("B", 1, 1.0, 1.0, 1.0, 1.0)]), 1)
+    assert as_dict(store.current()) == {"A": 2, "B": 1}
+    assert not store.compact(0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^\s*(?:[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|Infinity)|NaN)\s*$"
 
 # A local date-time without zone, with an optional fraction of one to six digits.
-LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?$"
+LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 
 # Landing files are named trades_<yyyyMMddHHmmss>...; the first eight digits are the day.
 LANDING_LABEL_PATTERN = r"trades_([0-9]{14})"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickstream.operators.messages import (
     NO_STOCK,
     NOT_OBJECT,
-    DOCUMENT_MAP,
+    parse_object,
     RECEIVED_TIME,
     received_date,
     received_time_text,
@@ -87,7 +87,7 @@ def capture_messages(
 def parsed_documents(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_COLL) -> DataFrame:
     """Namespace events with a document, the document parsed as a map (null if not an object)."""
     docs = with_document(in_namespace(events, db, coll))
-    return docs.withColumn("doc", F.from_json(F.col("fullDocument"), DOCUMENT_MAP))
+    return docs.withColumn("doc", parse_object(F.col("fullDocument")))
 
 
 def rejected_documents(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_COLL) -> DataFrame:

@@ -44,17 +44,42 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
+def _single_value(text: Column, kind: str) -> Column:
+    """An array with the text's JSON values as its one element, or an empty array when the text
+    holds junk, several values or none.
+
+    The JSON reader stops at the end of the first value; inside brackets it has to read on.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    # The lambda names the parsed array, so that it is parsed once.
+    return F.filter(F.array(elements), lambda parsed: F.size(parsed) == 1)
+
+
+def _only_element(text: Column, kind: str) -> Column:
+    return F.get(F.get(_single_value(text, kind), 0), 0)
+
+
+def parse_object(text: Column) -> Column:
+    """The fields of a JSON object as a map, or null when the text is not one valid object. Of
+    a repeated key the last value counts."""
+    return F.map_from_entries(F.map_entries(_only_element(text, DOCUMENT_MAP)))
+
+
+def _string_content(text: Column) -> Column:
+    return _only_element(text, "string")
+
+
 def parse_document(text: Column) -> Column:
     """The document map of a JSON text holding an object, plain or doubly encoded; null
     when the text holds no object."""
-    plain = F.from_json(text, DOCUMENT_MAP)
-    double = F.from_json(F.when(_starts_as_string(text), F.get_json_object(text, "$")), DOCUMENT_MAP)
+    plain = parse_object(text)
+    double = parse_object(F.when(_starts_as_string(text), _string_content(text)))
     # coalesce evaluates the second parse only when the first gives no object.
     return F.coalesce(plain, double)
 
 
 def _starts_as_string(text: Column) -> Column:
-    return F.ltrim(text).startswith('"')
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith('"')
 
 
 def document_encoding(text: Column, doc: Column) -> tuple[Column, Column]:
@@ -65,7 +90,7 @@ def document_encoding(text: Column, doc: Column) -> tuple[Column, Column]:
     """
     double = _starts_as_string(text)
     encoding = F.when(doc.isNotNull(), F.when(double, F.lit("double")).otherwise(F.lit("plain")))
-    doc_text = F.when(doc.isNotNull(), F.when(double, F.get_json_object(text, "$")).otherwise(text))
+    doc_text = F.when(doc.isNotNull(), F.when(double, _string_content(text)).otherwise(text))
     return encoding, doc_text
 
 
@@ -106,7 +131,7 @@ def decode(messages: DataFrame) -> DataFrame:
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(F.col("doc").isNotNull() & F.col("stock").isNotNull(), F.lit(ACCEPTED))
         .when(F.col("doc").isNotNull(), F.lit(NO_STOCK))
-        .when(F.col("raw").isNull() | F.try_parse_json(F.col("raw")).isNull(), F.lit(NOT_JSON))
+        .when(F.col("raw").isNull() | (F.size(_single_value(F.col("raw"), "variant")) == 0), F.lit(NOT_JSON))
         .otherwise(F.lit(NOT_OBJECT))
     )
     return df.withColumn("outcome", outcome)

@@ -6,7 +6,6 @@ offset order, in as many slices as a job asks for, the way a producer appends to
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from tickstream.sources.tables import read_topic_messages
 from tickstream.sources.topics import MessageTable
 from tickstream.streaming.landing import LandingJob
 from tickstream.streaming.replay import replay_groups
-from tickstream.streaming.summary import TOPIC_TIE_BREAK, SummaryJob, Trigger
+from tickstream.streaming.summary import TOPIC_TIE_BREAK, SummaryJob, Trigger, await_first_batch
 
 # Topic positions order a stock's messages when their times tie.
 POSITION_TIE_BREAK = ("partition", "offset")
@@ -162,15 +161,11 @@ def timed_landing_flush(
     return read_landed(spark, landing)
 
 
-def _run_then_stop_midway(spark: SparkSession, job: LandingJob, poll_seconds: float = 0.2) -> None:
+def _run_then_stop_midway(spark: SparkSession, job: LandingJob) -> None:
     """Start the job, let it commit at least one micro-batch, and stop it wherever it is."""
     queries = job.start(spark, Trigger(interval="0 seconds"))
     try:
-        deadline = time.time() + 300
-        while time.time() < deadline:
-            if all(q.lastProgress is not None for q in queries):
-                break
-            time.sleep(poll_seconds)
+        await_first_batch(queries)
     finally:
         for q in queries:
             q.stop()

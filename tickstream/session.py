@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,6 +42,7 @@ def apply_job_settings(spark: SparkSession) -> None:
     """Settings that a job needs for correct results, applied to an existing session: a JSON
     document that repeats a key keeps the last value instead of failing the task."""
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def job(fn):

@@ -116,8 +116,13 @@ class SnapshotStore:
         return latest_by_batch(rows, self.keys, self.schema.fieldNames())
 
     def compact(self, upto: int) -> bool:
-        """Fold batches ``0..upto`` into a committed base; False if nothing to fold."""
+        """Fold batches ``0..upto`` into a committed base; False if nothing to fold. The base
+        ends with the newest committed batch, so later batches are never hidden by it."""
         base = self.committed_base()
+        committed = self.committed_batch_ids(upto=upto, after=base)
+        if not committed:
+            return False
+        upto = int(committed[-1])
         if base is not None and base >= upto:
             return False
         target = f"{self.bases_dir}/upto={int(upto)}"

@@ -135,15 +135,14 @@ def state_per_batch(store: SnapshotStore) -> DataFrame:
 
 
 
-def await_first_batch(queries: Sequence[StreamingQuery], timeout_s: float = 600.0) -> None:
-    """Block until every query has completed at least one micro-batch."""
+def await_first_batch(queries: Sequence[StreamingQuery]) -> None:
+    """Block until every query has completed at least one micro-batch, however long it takes."""
     import time
 
-    deadline = time.time() + timeout_s
     for q in queries:
         while q.lastProgress is None:
             if q.exception() is not None:
                 raise RuntimeError(f"streaming query failed: {q.exception()}")
-            if time.time() > deadline:
-                raise TimeoutError("no micro-batch completed before the timeout")
+            if not q.isActive:
+                raise RuntimeError("streaming query stopped before its first micro-batch")
             time.sleep(0.1)
