@@ -33,6 +33,9 @@ REQUESTS = "bucket int, prints binary, wholes binary, docs binary, starts binary
 SETTLED = "doc_id long, kind int, starts binary, lengths binary, prints binary"
 REPEATED, OPEN, SPREAD = 0, 1, 2
 MOST_VARIANTS = 1_000
+# A document's runs travel in one row for each bucket. With this many buckets at least, the
+# rows grow with the corpus and not with the partition count.
+LEAST_BUCKETS = 64
 
 
 class Cutter(Protocol):
@@ -215,7 +218,7 @@ def repeated_windows(docs: DataFrame, cutter: Cutter, *, id_col: str = "doc_id",
 
     Rows with a null id or text take no part; ids are taken to be unique.
     """
-    buckets = partitions(docs.sparkSession)
+    buckets = partitions(docs.sparkSession, LEAST_BUCKETS)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
     asked = rows.mapInArrow(request(cutter, buckets), REQUESTS)
     settled = written(asked.groupBy("bucket").applyInArrow(settle_bucket(most_variants), SETTLED), "runs")
