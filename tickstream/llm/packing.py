@@ -48,6 +48,8 @@ class ChunkEncoder:
     """
 
     def __init__(self, path: str, most: int = 1_000_000):
+        # A task has one core; more threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.most = Tokenizer.from_file(path), most
         # Whether a token's text begins with a space, which the vocabulary writes as U+0120.
         self.begins_chunk = np.zeros(self.tokenizer.get_vocab_size(), bool)
