@@ -5,10 +5,12 @@ order, so two texts share it when they have most shingles in common *and* in the
 as edited copies do. Shingles are labelled with their occurrence number, so repetition counts.
 
 1. Documents with the same words form a class; only its smallest id goes on.
-2. Classes that share a sketch are candidates. Each one is aligned with the smallest id of
-   its bucket; groups of thousands of edited copies so cost one alignment per copy and bucket.
+2. Classes that share a sketch are candidates. Each one is aligned with the hub of its bucket,
+   the member that shares most buckets with others. Thousands of edited copies so meet their
+   original, mostly in one alignment each.
 3. Where a bucket still holds classes that nothing has linked, these are aligned with each
-   other, so no link depends on the choice of the first partner.
+   other, so no link depends on the choice of the first partner. The parities of their shingle
+   counts bound how far two texts differ; pairs beyond the similarity go no further.
 4. An alignment chains the shared shingles in order within a band around the diagonal and
    accepts the pair when chain / (all shingles of both - chain) reaches the similarity.
 """
@@ -32,6 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 SKETCH_SIZE = 5
+PARITY_WORDS = 16
 
 
 def labelled_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,13 +100,29 @@ def sketch_documents(shingle_words: int, count: int, size: int):
     return run
 
 
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each text's shingles counted in 1024 bins, modulo 2, as 16 words of 64 bits.
+
+    Two texts differ in at least as many shingles as their parities differ in bits.
+    """
+    out = np.zeros((len(bounds) - 1, PARITY_WORDS), np.uint64)
+    word, bit = (shingles >> 6) % PARITY_WORDS, (shingles & 63).astype(np.uint64)
+    np.bitwise_xor.at(out, (owners(bounds), word), np.uint64(1) << bit)
+    return out
+
+
 def shingle_documents(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             shingles, bounds = labelled_shingles(Words(batch.column("text")), shingle_words)
             shingles = (shingles >> np.uint64(32)).astype(np.uint32)
             parts = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(parts, pa.binary())], names=["doc_id", "shingles"])
+            parity = parities(shingles, bounds).view(np.int64).ravel()
+            parity = pa.ListArray.from_arrays(np.arange(0, len(parity) + 1, PARITY_WORDS, dtype=np.int32), pa.array(parity))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(parts, pa.binary()), pa.array(np.diff(bounds)), parity],
+                names=["doc_id", "shingles", "length", "parity"],
+            )
 
     return run
 
@@ -173,27 +192,34 @@ def near_duplicate_groups(
     )
     classes = sketched.groupBy("high", "low").agg(F.min(F.struct("doc_id", "sketches")).alias("head"))
     members = classes.select(F.col("head.doc_id").alias("a"), F.posexplode("head.sketches").alias("band", "sketch"))
-    buckets = members.groupBy("band", "sketch").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
-    shared = written(members.join(buckets, ["band", "sketch"]), "buckets")
+    sizes = members.groupBy("band", "sketch").agg(F.count("*").alias("size")).where("size > 1")
+    shared = written(members.join(sizes, ["band", "sketch"]), "buckets")
+    # The original of many edited copies shares more buckets with them than they do with each other.
+    company = shared.groupBy("a").agg(F.sum("size").alias("company"))
+    hubs = shared.join(company, "a").groupBy("band", "sketch").agg(F.max(F.struct("company", (-F.col("a")).alias("a"))).alias("hub"))
+    hubs = hubs.select("band", "sketch", (-F.col("hub.a")).alias("b"))
+    shared = written(shared.drop("size").join(hubs, ["band", "sketch"]), "hubs")
+
+    ids = written(shared.select(F.col("a").alias("id")).distinct(), "candidates")
+    texts = rows.join(ids, F.col("doc_id") == F.col("id")).select("doc_id", "text")
+    texts = written(texts.mapInArrow(shingle_documents(shingle_words), "doc_id long, shingles binary, length long, parity array<long>"), "shingles")
+    sequences = texts.select("doc_id", "shingles")
 
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs.select("a", "b").distinct(), "pairs")
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        texts = written(
-            rows.join(ids, F.col("doc_id") == F.col("id")).select("doc_id", "text").mapInArrow(shingle_documents(shingle_words), "doc_id long, shingles binary"),
-            "shingles",
-        )
-        both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+        both = pairs.select("a", "b").distinct().join(sequences.toDF("a", "x"), "a").join(sequences.toDF("b", "y"), "b")
         return both.mapInArrow(verify_pairs(similarity), "a long, b long")
 
     stars = written(links(shared.where("a <> b")), "links")
     grouped = components(stars)
     placed = shared.join(grouped, F.col("a") == F.col("node"), "left").select("band", "sketch", "a", "b", F.coalesce("component", "a").alias("part"))
     split = placed.groupBy("band", "sketch").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("band", "sketch")
-    left = written(placed.join(split, ["band", "sketch"]), "unlinked")
-    # The first round has already aligned every member with its bucket's smallest id, b.
-    one, two = left.where("a <> b").drop("b"), left.where("a <> b").drop("b").toDF("band", "sketch", "b", "other")
-    rest = one.join(two, ["band", "sketch"]).where("a > b and part <> other")
+    # The first round has already aligned every member with its bucket's hub.
+    left = placed.join(split, ["band", "sketch"]).where("a <> b").join(texts.withColumnRenamed("doc_id", "a").drop("shingles"), "a")
+    left = written(left.select("band", "sketch", "a", "part", "length", "parity"), "unlinked")
+    right = left.toDF("band", "sketch", "b", "other", "length_b", "parity_b")
+    differing = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY_WORDS))
+    allowed = (F.col("length") + F.col("length_b")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    rest = left.join(right, ["band", "sketch"]).where("a > b and part <> other").where(differing <= allowed)
     found = components(stars.union(links(rest)))
 
     copies = sketched.select("doc_id", "high", "low").join(classes.select("high", "low", F.col("head.doc_id").alias("first")), ["high", "low"])
