@@ -146,6 +146,27 @@ def test_near_duplicates_are_grouped_and_clean_documents_stay(spark):
     assert {900, 901, 902, 903, None} <= {r["doc_id"] for r in kept.collect()}
 
 
+def test_many_edited_copies_link_like_all_pairs(spark):
+    dice = random.Random(14)
+    original = [f"w{k}" for k in range(150)]
+    texts = {0: list(original)}
+    for doc in range(1, 120):
+        texts[doc] = list(original)
+        for place in dice.sample(range(150), dice.randint(1, 7)):
+            texts[doc][place] = f"edit{dice.randrange(3)}"
+    shingles = {doc: {tuple(t[k : k + 5]) for k in range(146)} for doc, t in texts.items()}
+    group = {doc: doc for doc in texts}
+    for a in texts:
+        for b in range(a):
+            # Edited words keep the order, so the shared shingles are the longest chain.
+            if group[a] != group[b] and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                low, high = sorted([group[a], group[b]])
+                group = {doc: low if g == high else g for doc, g in group.items()}
+    assert 10 < len(set(group.values())) < 110
+    df = spark.createDataFrame([(doc, " ".join(t)) for doc, t in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(df).collect()} == group
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7), (300, 299), (299, 300)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
