@@ -17,6 +17,7 @@ from tickstream.functions import (
     percent_change,
     percent_text,
     price_text,
+    utc_wall_clock,
 )
 from tickstream.operators.changes import json_string_literal
 
@@ -346,3 +347,16 @@ def test_landing_labels_match_strptime_on_generated_paths(spark, paths):
 def test_a_time_followed_by_a_line_break_is_no_time(spark):
     df = spark.createDataFrame([("2024-03-05T10:00:00",), ("2024-03-05T10:00:00\n",)], "t string")
     assert [r[0] is None for r in df.select(parse_local_time("t")).collect()] == [False, True]
+
+
+def test_clock_changes_of_the_session_zone_shift_no_time(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            utc_wall_clock(F.timestamp_micros(F.lit(1730615400000001))).cast("string").alias("wall"),
+            landing_label_time(F.lit("2024/trades_20240310023000.json")).cast("string").alias("label"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row["wall"], row["label"]) == ("2024-11-03 06:30:00.000001", "2024-03-10 02:30:00")

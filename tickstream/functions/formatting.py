@@ -115,7 +115,8 @@ def landing_label_text(ts: Column | str) -> Column:
 def utc_wall_clock(ts: Column | str) -> Column:
     """UTC wall clock of an instant (``timestamp``), as a ``timestamp_ntz``.
 
-    Independent of the session time zone.
+    Counted from the epoch, so the session time zone and its clock changes play no part.
     """
-    local = _col(ts).cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01T00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)

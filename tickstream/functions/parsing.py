@@ -60,5 +60,5 @@ def landing_label_time(landed_file: Column | str, last_segment_only: bool = Fals
     digits = F.regexp_extract(path, LANDING_LABEL_PATTERN, 1)
     return F.when(
         digits != "",
-        F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz"),
+        F.regexp_replace(digits, "(.{4})(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6").try_cast("timestamp_ntz"),
     )

@@ -271,7 +271,8 @@ def concurrent_board_reads(spark: SparkSession, tables_dir: str, interval: str =
     committed batches only; returns every read's board with the batch it reflects."""
     run = DayReplayRun(spark, tables_dir, "concurrent-reads")
     days = run.replay.days()
-    run.replay.publish(days[0])
+    for day in days[:1]:
+        run.replay.publish(day)
     days = days[1:]
     queries = run.job.start(spark, Trigger(interval=interval))
     reads: list[DataFrame] = []

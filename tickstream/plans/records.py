@@ -12,7 +12,7 @@ from tickstream.operators.board import board_texts, to_board
 from tickstream.operators.summary import freshness, latest_key, summarize, with_percent_change
 from tickstream.operators.trades import TYPED_TRADE_COLUMNS, accepted_trades, rejected_records, typed_trades
 from tickstream.session import job_workspace
-from tickstream.sources.landing import LANDING_DAY, land_records, read_landing
+from tickstream.sources.landing import land_records, read_landing
 from tickstream.sources.snapshot import SnapshotStore
 from tickstream.sources.tables import read_trade_records
 from tickstream.sources.versions import VersionedTable
@@ -183,10 +183,11 @@ def retained_trades(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_
 
 
 def trades_for_landing_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_LANDING_DAY) -> DataFrame:
-    """Typed trades landed on one day, read from that day's landing partition only."""
+    """Typed trades landed on one day; only that day's records are landed and read."""
     landing = f"{job_workspace(spark, 'landing-day')}/landing"
-    land_records(read_trade_records(spark, tables_dir), landing)
-    part = read_landing(spark, landing).where(F.col(LANDING_DAY) == F.lit(_as_date(day)))
+    records = read_trade_records(spark, tables_dir)
+    land_records(records.where(landing_day("landed_file") == F.lit(_as_date(day))), landing)
+    part = read_landing(spark, landing)
     return accepted_trades(typed_trades(part)).select(*TYPED_TRADE_COLUMNS)
 
 

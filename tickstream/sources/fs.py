@@ -49,6 +49,12 @@ def list_files(spark: SparkSession, directory: str, recursive: bool = True) -> l
     return sorted(out)
 
 
+def make_directory(spark: SparkSession, path: str) -> None:
+    """Create ``path`` with its parents; an existing one stays as it is."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath)
+
+
 def delete_tree(spark: SparkSession, path: str) -> bool:
     """Remove ``path`` and everything under it. Callers pass only folders they created."""
     fs, jpath = _fs_and_path(spark, path)

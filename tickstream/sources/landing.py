@@ -88,6 +88,11 @@ def read_landing_stream(
     return reader.json(path)
 
 
+def _partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with their partition column, which Spark cannot infer from a table without folders."""
+    return rows if column in rows.columns else rows.withColumn(column, F.lit(None).cast("date"))
+
+
 def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw JSON lines of a landing table with their partition column."""
-    return spark.read.text(path)
+    """The raw JSON lines of a landing table with their arrival date, also when it has no file."""
+    return _partitioned(spark.read.text(path), RECEIVED_DATE)

@@ -47,6 +47,8 @@ class LandingReplay:
         """Landing days present in the records, ascending (the null day, if any, last)."""
         if self._days is None:
             land_records(self.records, self.stage_dir)
+            # A stream can start on an empty landing table, but not on a missing one.
+            fs.make_directory(self.spark, self.landing_dir)
             prefix = f"{LANDING_DAY}="
             names = [n[len(prefix):] for n in fs.list_subdirectories(self.spark, self.stage_dir) if n.startswith(prefix)]
             self._days = sorted(names, key=lambda d: (d.startswith("__"), d))
