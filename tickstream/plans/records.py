@@ -105,6 +105,15 @@ def stock_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stock_side_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and price range per stock and side: buy, sell, or other for any other type."""
+    side = F.lower("type")
+    side = F.when(side.isin("buy", "sell"), side).otherwise(F.lit("other"))
+    return _trades(spark, tables_dir).groupBy("stock", side.alias("side")).agg(
+        F.count(F.lit(1)).alias("total_transactions"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    )
+
+
 def stock_base_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _trades(spark, tables_dir).groupBy("stock").agg(F.max("previous_price").alias("last_day_price"))
 
