@@ -97,6 +97,23 @@ def test_repeated_passages_match_brute_force(repetitive, most_variants):
         assert got[doc]["kept"] == " ".join(w for w, g in zip(words, gone) if not g)
 
 
+@pytest.mark.parametrize("most_variants", [1000, 1])
+def test_a_repeat_that_stands_twice_in_a_document_goes_twice(spark, most_variants):
+    # Made-up words: a notice known from document 1, twice in document 2 between the same words.
+    dice = random.Random(15)
+    words = lambda n: [f"w{dice.randrange(10**6)}" for _ in range(n)]
+    notice, before, after = words(40), words(30), words(30)
+    framed = before + notice + after
+    texts = {1: words(30) + notice + words(30), 2: words(9) + framed + words(9) + framed + words(9)}
+    df = spark.createDataFrame([(doc, " ".join(t)) for doc, t in texts.items()], "doc_id long, text string")
+    rows = [(doc, " ".join(t).encode()) for doc, t in texts.items()]
+    for operator, size, sequences in ((drop_repeated_bytes, 50, rows), (drop_repeated_passages, 20, list(texts.items()))):
+        seen = first_seen(sequences, size)
+        got = {r["doc_id"]: r["n_removed"] for r in operator(df, size=size, most_variants=most_variants).collect()}
+        assert got == {doc: sum(marked(doc, s, seen, size)) for doc, s in sequences}
+        assert got[2] >= 2 * len(notice)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_common_lines_match_brute_force(spark, keep_first):
     dice = random.Random(3)

@@ -12,6 +12,7 @@ form a *run*.
    one run for each slice.
 2. Runs whose print recurs with other symbols around it are open: a repeat ends there. Only these
    fetch their symbols, one run for each variant, and the cutter compares their windows exactly.
+   Where a document holds a variant several times, the outcome holds for all of its places.
    A print with very many variants is spread by window.
 3. The repeated windows go back to their documents.
 """
@@ -55,7 +56,7 @@ class Cutter(Protocol):
 
 
 def settle(prints: np.ndarray, wholes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs that equal one of an earlier document; runs that are the first of their kind while
+    """Runs that equal one of an earlier document; runs in the first document of their kind while
     their print has other kinds in other documents; and how many kinds those prints have."""
     order = np.argsort(prints)
     ranked = prints[order]
@@ -66,13 +67,15 @@ def settle(prints: np.ndarray, wholes: np.ndarray, docs: np.ndarray) -> tuple[np
     p, w, d = prints[order], wholes[order], docs[order]
     new_print = np.append(True, p[1:] != p[:-1])[: len(p)]
     heads = np.flatnonzero(new_print | np.append(True, w[1:] != w[:-1])[: len(p)])
-    earliest = np.repeat(d[heads], np.diff(np.append(heads, len(p))))
+    sizes = np.diff(np.append(heads, len(p)))
+    earliest = np.repeat(d[heads], sizes)
     first = np.flatnonzero(new_print[heads])
     kinds = np.diff(np.append(first, len(heads)))
     several = np.zeros(len(heads), bool)
     if len(heads):
         several = np.repeat(np.minimum.reduceat(d[heads], first) < np.maximum.reduceat(d[heads], first), kinds)
-    return order[d > earliest], order[heads[several]], np.repeat(kinds, kinds)[several]
+    open_ = np.repeat(several, sizes) & (d == earliest)
+    return order[d > earliest], order[open_], np.repeat(np.repeat(kinds, kinds), sizes)[open_]
 
 
 def _binary(values: np.ndarray, edges: np.ndarray) -> pa.Array:
@@ -153,7 +156,8 @@ def settle_bucket(most_variants: int):
 
 
 def fetch_open(cutter: Cutter, buckets: int):
-    """Step 2 in the documents' tasks: open runs with their symbols, packed by bucket."""
+    """Step 2 in the documents' tasks: open runs with their symbols, packed by bucket. A run that
+    equals the one before it in the same document travels with length 0 and without symbols."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -174,10 +178,14 @@ def fetch_open(cutter: Cutter, buckets: int):
             begin = bounds[text] + first
             if spread.any():
                 prints = np.where(spread, window_hashes(running(symbols), begin, begin + cutter.size), prints)
+            wholes = window_hashes(running(symbols, BASES[1]), begin, begin + lengths - 1 + cutter.size, BASES[1])
             bucket = (prints % np.uint64(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
+            order = np.lexsort((wholes, prints, text, bucket))
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            spans = (lengths - 1 + cutter.size)[order]
+            again = np.zeros(len(order), bool)
+            again[1:] = np.logical_and.reduce([k[order[1:]] == k[order[:-1]] for k in (wholes, prints, text)])
+            lengths = np.where(again, 0, lengths[order])
+            spans = np.where(again, 0, lengths - 1 + cutter.size)
             taken = symbols[ranges(begin[order], spans)]
             ends = np.concatenate([[0], np.cumsum(spans)])[edges]
             docs = batch.column("doc_id").to_numpy()[text][order]
@@ -186,7 +194,7 @@ def fetch_open(cutter: Cutter, buckets: int):
                     pa.array(np.arange(buckets, dtype=np.int32)),
                     _binary(docs, edges),
                     _binary(first[order].astype(np.int32), edges),
-                    _binary(lengths[order].astype(np.int32), edges),
+                    _binary(lengths.astype(np.int32), edges),
                     _binary(taken, ends),
                 ],
                 names=["bucket", "docs", "starts", "lengths", "symbols"],
@@ -201,11 +209,17 @@ def compare_bucket(cutter: Cutter):
     def run(table: pa.Table) -> pa.Table:
         docs, starts, lengths = (_joined(table, c, k) for c, k in (("docs", np.int64), ("starts", np.int32), ("lengths", np.int32)))
         symbols = _joined(table, "symbols", cutter.symbol_type)
-        spans = lengths - 1 + cutter.size
-        windows = ranges(np.cumsum(spans) - spans, lengths)
-        doc = np.repeat(docs, lengths)
-        place = ranges(starts, lengths)
+        sent = lengths > 0
+        own = lengths[sent]
+        spans = own - 1 + cutter.size
+        windows = ranges(np.cumsum(spans) - spans, own)
+        doc = np.repeat(docs[sent], own)
         late = doc > cutter.earliest(symbols, windows, doc)
+        # Runs without symbols share the outcome of the last one with symbols.
+        source = np.cumsum(sent) - 1
+        lengths = own[source]
+        late = late[ranges((np.cumsum(own) - own)[source], lengths)]
+        doc, place = np.repeat(docs, lengths), ranges(starts, lengths)
         ones = np.ones(int(late.sum()), np.int32)
         return pa.table(by_document(doc[late], ones * REPEATED, place[late], ones, np.empty(0, np.uint64)))
 
