@@ -210,6 +210,17 @@ def test_edited_quotations_are_found(spark):
     assert {r["doc_id"] for r in drop_contaminated(df, bench).collect()} == {d for d, _ in docs} - set(range(40))
 
 
+def test_quotations_cut_at_the_front_are_found_at_the_start_of_a_text(spark):
+    dice = random.Random(16)
+    text = lambda n: [f"w{dice.randrange(3000)}" for _ in range(n)]
+    items = [text((10, 20, 50)[k % 3]) for k in range(90)]
+    # From one word to a fifth of the item is missing.
+    docs = [(k, " ".join(item[1 + k % (len(item) // 5) :] + text(60))) for k, item in enumerate(items)]
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = quoted_items(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k in range(90)}
+
+
 def test_vectors_link_exactly(spark):
     dice = np.random.default_rng(6)
     centres = dice.normal(size=(5, 12))

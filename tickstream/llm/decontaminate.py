@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.frames import free_name
-from tickstream.llm.textarrays import Words, every_window, owners, ranges, running, slices
+from tickstream.llm.textarrays import Words, every_window, mix, owners, ranges, running, slices
 from tickstream.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -39,8 +39,9 @@ EMBED_AT_ONCE = 20_000
 
 
 def embed(words: np.ndarray, starts: np.ndarray, lows: np.ndarray, highs: np.ndarray, steps: int, walk: int) -> np.ndarray:
-    """CGK embeddings of the word sequences at ``starts``, one row each. Words outside [low,
-    high) read as padding."""
+    """CGK embeddings of the word sequences at ``starts``, one row each. Places from ``high`` on
+    read as padding, on which the walk ends. Places before ``low`` read as words found nowhere
+    else: the walk passes them and falls into step with the text behind them."""
     dice = np.random.default_rng(walk)
     factors = dice.integers(0, 1 << 63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
     out = np.empty((len(starts), steps), np.uint64)
@@ -48,6 +49,7 @@ def embed(words: np.ndarray, starts: np.ndarray, lows: np.ndarray, highs: np.nda
     for step in range(steps):
         inside = (places >= lows) & (places < highs)
         symbols = np.where(inside, words[np.clip(places, 0, len(words) - 1)], np.uint64(0))
+        symbols = np.where(places < lows, mix((lows - places).astype(np.uint64)), symbols)
         out[:, step] = symbols
         places += ((symbols * factors[step]) >> np.uint64(63)).astype(places.dtype)
     return out
