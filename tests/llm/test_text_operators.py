@@ -15,7 +15,7 @@ from tickstream.llm.components import components
 from tickstream.llm.decontaminate import drop_contaminated, quoted_items
 from tickstream.llm.language import identify_language, train_language_model
 from tickstream.llm.line_dedup import drop_common_lines
-from tickstream.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from tickstream.llm.near_dedup import aligned, drop_near_duplicates, near_duplicate_groups
 from tickstream.llm.packing import ChunkEncoder, pack_documents, plan_sequences
 from tickstream.llm.quality import score_quality, train_quality_model
 from tickstream.llm.url_filter import judge_urls
@@ -184,6 +184,16 @@ def test_many_edited_copies_link_like_all_pairs(spark):
     assert {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(df).collect()} == group
 
 
+def test_pairs_of_exactly_the_similarity_are_accepted():
+    for total in range(9, 2000, 9):
+        shared = total * 4 // 9
+        for chain, accepted in ((shared, True), (shared - 1, False)):
+            extra = total - 2 * chain
+            x = np.arange(chain + extra // 2, dtype=np.uint32)
+            y = np.concatenate([np.arange(10**6, 10**6 + extra - extra // 2), np.arange(chain)]).astype(np.uint32)
+            assert aligned(x, y, 0.8) == accepted
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7), (300, 299), (299, 300)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -142,7 +142,8 @@ def aligned(x: np.ndarray, y: np.ndarray, similarity: float) -> bool:
     """Whether two shingle sequences reach the similarity when aligned within the band that
     the similarity leaves."""
     total = len(x) + len(y)
-    needed = similarity * total / (1 + similarity)
+    # Rounding must not lift a whole number above itself.
+    needed = similarity * total / (1 + similarity) - 1e-6
     if min(len(x), len(y)) < needed:
         return False
     _, i, j = np.intersect1d(x, y, return_indices=True)
