@@ -194,6 +194,22 @@ def test_pairs_of_exactly_the_similarity_are_accepted():
             assert aligned(x, y, 0.8) == accepted
 
 
+def test_short_texts_meet_their_near_duplicates(spark):
+    dice = random.Random(17)
+    rows, expected = [], {}
+    # A text of n words has n - 4 shingles; one word more at an end adds one.
+    for k in range(1200):
+        text = [f"w{dice.randrange(10**6)}" for _ in range(8 + k % 6)]
+        longer = [*text, "more"] if k % 4 < 2 else ["more", *text]
+        rows += [(2 * k, " ".join(text)), (2 * k + 1, " ".join(longer))]
+        expected |= {2 * k: 2 * k, 2 * k + 1: 2 * k}
+    # Three of four shingles are too few.
+    rows += [(9000, "a b c d e f g"), (9001, "a b c d e f g h"), (9002, "one"), (9003, "two")]
+    expected |= {k: k for k in range(9000, 9004)}
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["group_id"] for r in near_duplicate_groups(df).collect()} == expected
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7), (300, 299), (299, 300)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

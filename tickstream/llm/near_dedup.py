@@ -5,7 +5,8 @@ order, so two texts share it when they have most shingles in common *and* in the
 as edited copies do. Shingles are labelled with their occurrence number, so repetition counts.
 
 1. Documents with the same words form a class; only its smallest id goes on.
-2. Classes that share a sketch are candidates. Each one is aligned with the hub of its bucket,
+2. Classes that share a sketch are candidates. Short texts have more sketches, and the shortest
+   also meet by all of their shingles but one. Each candidate is aligned with the hub of its bucket,
    the member that shares most buckets with others. Thousands of edited copies so meet their
    original, mostly in one alignment each.
 3. Where a bucket still holds classes that nothing has linked, these are aligned with each
@@ -34,6 +35,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 SKETCH_SIZE = 5
+# Sketches of two short texts agree less often than those of long texts of the same similarity.
+SHORT_TEXT = 100
+MORE_SKETCHES = 16
 PARITY_WORDS = 16
 
 
@@ -83,16 +87,47 @@ def order_sketches(shingles: np.ndarray, bounds: np.ndarray, count: int, size: i
     return out
 
 
-def sketch_documents(shingle_words: int, count: int, size: int):
+def all_but_one(shingles: np.ndarray, bounds: np.ndarray, most: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For texts of up to ``most`` shingles, the text numbers and hashes of the whole sequence and
+    of the sequences without one shingle, if so much in common reaches the similarity."""
+    per_text = np.diff(bounds)
+    some = np.flatnonzero((per_text > 0) & (per_text <= most))
+    text = np.repeat(some, per_text[some] + 1)
+    skipped = ranges(np.zeros(len(some), np.int64), per_text[some] + 1)
+    whole = skipped == per_text[text]
+    useful = whole | (per_text[text] - 1 >= similarity * per_text[text] - 1e-6)
+    text, skipped, whole = text[useful], skipped[useful], whole[useful]
+    places = ranges(bounds[text], per_text[text])
+    stays = places != np.repeat(np.where(whole, -1, bounds[text] + skipped), per_text[text])
+    edges = np.concatenate([[0], np.cumsum(per_text[text] - ~whole)])
+    return text, window_hashes(running(shingles[places[stays]]), edges[:-1], edges[1:])
+
+
+def candidate_keys(shingles: np.ndarray, bounds: np.ndarray, count: int, size: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The keys by which texts meet, and the bounds between the texts: ``count`` sketches, for
+    short texts ``MORE_SKETCHES`` more, then those of ``all_but_one``."""
+    per_text = np.diff(bounds)
+    short = np.flatnonzero(per_text < SHORT_TEXT)
+    edges = np.concatenate([[0], np.cumsum(per_text[short])])
+    more = order_sketches(shingles[ranges(bounds[short], per_text[short])], edges, MORE_SKETCHES, size, seed=12)
+    # With one shingle more than a sketch has, a sixth of the sketches agree; from two more on, enough do.
+    few, parts = all_but_one(shingles, bounds, size + 1, similarity)
+    text = np.concatenate([np.repeat(np.arange(len(per_text)), count), np.repeat(short, MORE_SKETCHES), few])
+    keys = np.concatenate([order_sketches(shingles, bounds, count, size).ravel(), more.ravel(), parts])
+    order = np.argsort(text, kind="stable")
+    return keys[order], np.searchsorted(text[order], np.arange(len(per_text) + 1))
+
+
+def sketch_documents(shingle_words: int, count: int, size: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"))
             shingles, bounds = labelled_shingles(words, shingle_words)
             whole = [window_hashes(running(words.hashes), words.bounds[:-1], words.bounds[1:])]
             whole.append(window_hashes(running(mix(words.hashes)), words.bounds[:-1], words.bounds[1:]))
-            sketches = order_sketches(shingles, bounds, count, size).view(np.int64)
+            keys, edges = candidate_keys(shingles, bounds, count, size, similarity)
             some = np.diff(words.bounds) > 0
-            lists = pa.ListArray.from_arrays(np.arange(0, sketches.size + 1, count, dtype=np.int32), pa.array(sketches.ravel()))
+            lists = pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(keys.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(h.view(np.int64)) for h in whole), lists], names=["doc_id", "high", "low", "sketches"]
             ).filter(pa.array(some))
@@ -187,12 +222,14 @@ def near_duplicate_groups(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     sketched = written(
         rows.mapInArrow(
-            sketch_documents(shingle_words, sketches, sketch_size), "doc_id long, high long, low long, sketches array<long>"
+            sketch_documents(shingle_words, sketches, sketch_size, similarity), "doc_id long, high long, low long, sketches array<long>"
         ),
         "sketches",
     )
     classes = sketched.groupBy("high", "low").agg(F.min(F.struct("doc_id", "sketches")).alias("head"))
     members = classes.select(F.col("head.doc_id").alias("a"), F.posexplode("head.sketches").alias("band", "sketch"))
+    # Whichever shingle is left out, these keys are compared with each other.
+    members = members.withColumn("band", F.least("band", F.lit(sketches + MORE_SKETCHES)))
     sizes = members.groupBy("band", "sketch").agg(F.count("*").alias("size")).where("size > 1")
     shared = written(members.join(sizes, ["band", "sketch"]), "buckets")
     # The original of many edited copies shares more buckets with them than they do with each other.
