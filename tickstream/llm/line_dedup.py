@@ -211,10 +211,10 @@ def drop_common_lines(
     underscore.
     """
     bitmaps = dropped_line_bitmaps(docs, id_col=id_col, text_col=text_col, min_documents=min_documents, keep_first=keep_first)
-    key, version, dropped = (free_name(f"line_{c}", docs) for c in ("doc_id", "version", "dropped"))
-    joined = docs.withColumn(version, text_key(text_col)).join(
-        bitmaps.toDF(key, f"{version}_right", dropped),
-        (F.col(id_col) == F.col(key)) & (F.col(version) == F.col(f"{version}_right")),
+    key, version, own, dropped = (free_name(f"line_{c}", docs) for c in ("doc_id", "version", "own_version", "dropped"))
+    joined = docs.withColumn(own, text_key(text_col)).join(
+        bitmaps.toDF(key, version, dropped),
+        (F.col(id_col) == F.col(key)) & (F.col(own) == F.col(version)),
         "left",
     )
     columns = [*docs.columns, dropped]

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickstream.llm.chunks import ChunkCache
 from tickstream.llm.frames import count_for, written
-from tickstream.llm.textarrays import ranges, running, slices, utf8, window_hashes
+from tickstream.llm.textarrays import ranges, slices
 from tickstream.sources.tables import read_table
 
 CAPACITY = 2048
@@ -39,28 +40,23 @@ JOINED_CHUNKS = 2_000
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class ChunkEncoder:
-    """Token ids of texts, looked up chunk by chunk.
-
-    Byte-level BPE never merges across a space that stands before a visible character, so the
-    text between two such spaces always gives the same ids. Each distinct chunk is tokenised
-    once and kept, up to ``most`` chunks at a time.
-    """
+class ChunkEncoder(ChunkCache):
+    """A byte-level tokenizer, whose merges never cross a space that stands before a visible
+    character."""
 
     def __init__(self, path: str, most: int = 1_000_000):
         # A task has one core; more threads would only hold more memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        super().__init__(most)
+        self.tokenizer = Tokenizer.from_file(path)
         # Whether a token's text begins with a space, which the vocabulary writes as U+0120.
         self.begins_chunk = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.begins_chunk[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-        self.clear()
 
-    def clear(self) -> None:
-        self.keys = np.empty(0, np.uint64)
-        self.starts = self.sizes = np.empty(0, np.int64)
-        self.ids = np.empty(0, np.uint32)
-        self.total = 0
+    def begins(self, data: np.ndarray) -> np.ndarray:
+        following = np.append(data[1:], np.uint8(32))
+        # White space beyond ASCII starts with one of four bytes; no chunk begins before those.
+        return (data == 32) & (following > 32) & ~np.isin(following, [0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 
     def tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks end to end, and how many each has. Chunks whose only space is
@@ -80,41 +76,6 @@ class ChunkEncoder:
         begins = np.cumsum(sizes) - sizes
         return ids[ranges(begins[back], sizes[back])], sizes[back]
 
-    def learn(self, keys: np.ndarray, chunks: list[str]) -> None:
-        ids, sizes = self.tokenize(chunks)
-        starts = self.total + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, ids])
-        self.total += len(ids)
-        at = np.searchsorted(self.keys, keys)
-        self.keys, self.starts, self.sizes = (
-            np.insert(old, at, new) for old, new in ((self.keys, keys), (self.starts, starts), (self.sizes, sizes))
-        )
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and the bounds between the texts."""
-        data, offsets = utf8(column)
-        following = np.append(data[1:], np.uint8(32))
-        # White space beyond ASCII starts with one of four bytes; no chunk begins before those.
-        visible = (following > 32) & ~np.isin(following, [0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
-        begins = np.zeros(len(data) + 1, bool)
-        begins[offsets] = True
-        begins[:-1] |= (data == 32) & visible & ~begins[1:]
-        edges = np.flatnonzero(begins)
-        starts, ends = edges[:-1], edges[1:]
-        keys, first, which = np.unique(window_hashes(running(data), starts, ends), return_index=True, return_inverse=True)
-        if len(self.keys) > self.most:
-            self.clear()
-        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
-        new = self.keys[at] != keys if len(self.keys) else np.ones(len(keys), bool)
-        if new.any():
-            raw = data.tobytes()
-            self.learn(keys[new], [raw[starts[i] : ends[i]].decode() for i in first[new].tolist()])
-        at = np.searchsorted(self.keys, keys)[which]
-        sizes = self.sizes[at]
-        ids = self.ids[ranges(self.starts[at], sizes)]
-        totals = np.concatenate([[0], np.cumsum(sizes)])
-        return ids, totals[np.searchsorted(edges, offsets)] if len(edges) > 1 else np.zeros(len(offsets), np.int64)
-
 
 _encoders: dict[str, ChunkEncoder] = {}
 

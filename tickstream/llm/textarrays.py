@@ -5,9 +5,10 @@ record batch already is one byte buffer with offsets, so splitting into words an
 every word, line or byte window takes a handful of array operations and no Python string.
 
 Hashes are polynomial: a window's hash is a difference of running sums, shifted to position
-zero by a power of the inverse base. They are 64 bits wide and depend on the bytes alone, so
-all tasks agree on them. Operators that need certainty carry two of different bases or
-compare the texts.
+zero by a power of the inverse base. Regular patterns cancel in such sums once they are long, so
+a window of more than 64 values is hashed in blocks, and the sequence of its block hashes again.
+Hashes are 64 bits wide and depend on the bytes alone, so all tasks agree on them. Operators that
+need certainty carry two of different bases or compare the texts.
 """
 
 from __future__ import annotations
@@ -23,15 +24,19 @@ BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 # Space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 1_000_000
+# Values hashed in one sum; 64 alternating ones still leave more than half of the bits.
+BLOCK = 64
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of ``column``, one row at least, so
-    that temporary arrays stay small whatever the batch length."""
+    """The same rows in batches of about ``size`` bytes (or list elements) of ``column``,
+    one row at least, so that temporary arrays stay small whatever the batch length."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        values = batch.column(column)
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        ends = np.cumsum(pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
@@ -81,12 +86,23 @@ def running(values: np.ndarray, base: int = BASES[0]) -> np.ndarray:
 def window_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASES[0]) -> np.ndarray:
     """Hash of each window [start, end) of the values behind ``sums``."""
     inverse = powers(pow(base, -1, 1 << 64), len(sums))
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    lengths = np.asarray(ends) - starts
+    if lengths.max(initial=0) <= BLOCK:
+        return mix((sums[ends] - sums[starts]) * inverse[starts])
+    blocks = np.maximum(1, -(-lengths // BLOCK))
+    first = ranges(np.zeros(len(blocks), np.int64), blocks) * BLOCK + np.repeat(starts, blocks)
+    last = np.minimum(first + BLOCK, np.repeat(ends, blocks))
+    hashes = mix((sums[last] - sums[first]) * inverse[first])
+    after = np.cumsum(blocks)
+    whole = window_hashes(running(hashes, base), after - blocks, after, base)
+    return np.where(blocks > 1, whole, hashes[after - blocks])
 
 
 def every_window(sums: np.ndarray, size: int, base: int = BASES[0]) -> np.ndarray:
     """Hash of the window of ``size`` values at every place where one fits."""
     n = max(0, len(sums) - size)
+    if size > BLOCK:
+        return window_hashes(sums, np.arange(n), np.arange(n) + size, base)
     return mix((sums[size:] - sums[:n]) * powers(pow(base, -1, 1 << 64), len(sums))[:n])
 
 
