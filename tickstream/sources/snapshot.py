@@ -17,6 +17,8 @@ operator's retention removes them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,10 +42,30 @@ def summary_schema(time_type: T.DataType = T.TimestampNTZType(), keys: tuple[str
     )
 
 
-class SnapshotStore:
-    """Keyed snapshot of summary rows, written per micro-batch."""
+def latest_by_batch(rows: DataFrame, keys, columns) -> DataFrame:
+    """For each key, the row with the greatest ``batch_id``."""
+    values = [c for c in columns if c not in keys]
+    packed = F.struct(*[F.col(c) for c in values])
+    out = rows.groupBy(*keys).agg(F.max_by(packed, F.col(BATCH_ID)).alias("_row"))
+    return out.select(*keys, *[F.col("_row").getField(c).alias(c) for c in values])
+
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None, keys=("stock",)):
+class SnapshotStore:
+    """Keyed snapshot of summary rows, written per micro-batch.
+
+    ``merge`` makes one row of a key's rows from several batches: by default the newest, for
+    batches that hold whole rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType | None = None,
+        keys=("stock",),
+        merge: Callable[..., DataFrame] = latest_by_batch,
+    ):
+        self.merge = merge
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = tuple(keys)
@@ -113,7 +135,7 @@ class SnapshotStore:
             rows = self._base_rows(base).unionByName(self.history(upto=as_of, after=base))
         else:
             rows = self.history(upto=as_of)
-        return latest_by_batch(rows, self.keys, self.schema.fieldNames())
+        return self.merge(rows, self.keys, self.schema.fieldNames())
 
     def compact(self, upto: int) -> bool:
         """Fold batches ``0..upto`` into a committed base; False if nothing to fold. The base
@@ -131,11 +153,3 @@ class SnapshotStore:
         folded = self.current(as_of=upto)
         folded.write.mode("overwrite").parquet(target)
         return True
-
-
-def latest_by_batch(rows: DataFrame, keys, columns) -> DataFrame:
-    """For each key, the row with the greatest ``batch_id``."""
-    values = [c for c in columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in values])
-    out = rows.groupBy(*keys).agg(F.max_by(packed, F.col(BATCH_ID)).alias("_row"))
-    return out.select(*keys, *[F.col("_row").getField(c).alias(c) for c in values])
