@@ -101,12 +101,12 @@ def test_price_text_matches_printf(spark, value, text):
 
 
 # Doubles a price column may hold: any magnitude up to 1e15 (and, less densely, up to
-# 4e37, short of where exact texts end), values one thousandth apart
+# the greatest double), values one thousandth apart
 # (where the third decimal is a 5 and printf's rounding of the exact binary value decides),
 # and values near zero on either side.
 PRICES = st.one_of(
     st.floats(min_value=-1e15, max_value=1e15, allow_nan=False),
-    st.floats(min_value=-4e37, max_value=4e37, allow_nan=False),
+    st.floats(allow_nan=False),
     st.integers(min_value=-10**9, max_value=10**9).map(lambda k: k / 1000),
     st.floats(min_value=-0.01, max_value=0.01, allow_nan=False),
 )
@@ -230,12 +230,8 @@ def test_change_label_matches_the_rule_on_generated_prices(spark, pairs):
         change = _change(c, b)
         if change is None:
             assert got[i] is None
-        elif abs(change) < 2.0**125:
-            assert got[i] == "%.2f%%" % change
         else:
-            # A tiny base gives a change past 2**125: the label is the same double, written
-            # with its shortest digits where printf writes the whole binary expansion.
-            assert got[i].endswith(".00%") and float(got[i][:-1]) == change
+            assert got[i] == "%.2f%%" % change
 
 
 def test_time_text_has_six_digits(spark):

@@ -100,3 +100,22 @@ def test_backlog_in_small_batches_equals_one_batch(spark, data_root):
     assert sorted(map(tuple, one_file_each.collect())) == sorted(map(tuple, whole.collect()))
     batch = summarize(accepted_trades(typed_trades(read_trade_records(spark, tables))))
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_refreshes_take_what_arrived_since_the_last(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    seen = []
+    upsert = SnapshotStore.upsert
+
+    def counted(store, changed, batch_id):
+        seen.append(batch_id)
+        return upsert(store, changed, batch_id)
+
+    SnapshotStore.upsert = counted
+    try:
+        refreshed = history.periodic_summary_refresh(spark, tables, interval="3 seconds")
+    finally:
+        SnapshotStore.upsert = upsert
+    assert len(set(seen)) >= 2
+    whole = summarize(accepted_trades(typed_trades(read_trade_records(spark, tables))))
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, whole.collect()))

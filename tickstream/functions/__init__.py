@@ -5,8 +5,11 @@ from tickstream.functions.parsing import (
     NUMBER_PATTERN,
     landing_day,
     landing_label_time,
+    object_id,
     parse_local_time,
     parse_number,
+    string_value,
+    text_value,
 )
 from tickstream.functions.formatting import (
     iso_micros_text,
@@ -24,10 +27,13 @@ __all__ = [
     "landing_day",
     "landing_label_text",
     "landing_label_time",
+    "object_id",
     "parse_local_time",
     "parse_number",
     "percent_change",
     "percent_text",
     "price_text",
+    "string_value",
+    "text_value",
     "utc_wall_clock",
 ]

@@ -17,12 +17,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Magnitudes from which a double's spacing reaches 1/64 (2**46), beyond which it no longer
-# fits a long (2**63), and up to which its two 62-bit halves fit 38-digit decimals (2**125).
+# Magnitudes from which a double's spacing reaches 1/64 (2**46), and beyond which it no longer
+# fits a long (2**63).
 _COARSE_FROM = float(2**46)
 _LONG_LIMIT = float(2**63)
-_DECIMAL_LIMIT = float(2**125)
-_HIGH_UNIT = float(2**62)
+# Long whole numbers are written in groups of this many digits, least first.
+_GROUP_DIGITS = 15
 
 
 def _coarse_price_text(v: Column) -> Column:
@@ -44,22 +44,38 @@ def _coarse_price_text(v: Column) -> Column:
     return F.concat(sign, whole.cast("string"), F.lit("."), cents)
 
 
+def _digit_groups(value: Column) -> tuple[Column, Column]:
+    """The lowest group of digits of a long, and the rest."""
+    lowest = value % F.lit(10**_GROUP_DIGITS)
+    return lowest, F.round((value - lowest) / F.lit(10**_GROUP_DIGITS)).cast("long")
+
+
+def _times_power_of_two(groups: Column, exponent: Column) -> Column:
+    """A number in groups of digits times 2 to an exponent of at most 10."""
+    factor = F.pow(F.lit(2.0), exponent).cast("long")
+
+    def add_group(state: Column, group: Column) -> Column:
+        lowest, carry = _digit_groups(group * factor + state["carry"])
+        return F.struct(carry.alias("carry"), F.concat(state["groups"], F.array(lowest)).alias("groups"))
+
+    start = F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<bigint>").alias("groups"))
+    return F.aggregate(groups, start, add_group, lambda state: F.concat(state["groups"], F.array(state["carry"])))
+
+
 def _huge_price_text(v: Column) -> Column:
-    """``%.2f`` of a double with ``2**63 <= |v| < 2**125``, from its exact value.
+    """``%.2f`` of a double of ``2**63`` or more, from its exact value.
 
-    Such a double is a whole number ``high * 2**62 + low`` whose two parts are exact longs;
-    38-digit decimals hold their exact sum.
+    Such a double is a whole number: a long times a power of two. The long is multiplied out in
+    groups of decimal digits, ten doublings at a time.
     """
     a = F.abs(v)
-    high = F.floor(a / F.lit(_HIGH_UNIT))
-    low = a - high * F.lit(_HIGH_UNIT)
-
-    def whole(x: Column) -> Column:
-        return x.cast("long").cast("decimal(38,0)")
-
-    exact = whole(high) * F.lit(2**62).cast("decimal(38,0)") + whole(low)
+    exponent = (F.floor(F.log2(a)) - 54).cast("int")
+    whole = (a / F.pow(F.lit(2.0), exponent)).cast("long")
+    steps = F.concat(F.array_repeat(F.lit(10), F.floor(exponent / 10).cast("int")), F.array(exponent % 10))
+    groups = F.aggregate(steps, F.array(*_digit_groups(whole)), _times_power_of_two)
+    digits = F.array_join(F.transform(F.reverse(groups), lambda g: F.lpad(g.cast("string"), _GROUP_DIGITS, "0")), "")
     sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.concat(sign, exact.cast("string"), F.lit(".00"))
+    return F.concat(sign, F.ltrim(digits, F.lit("0")), F.lit(".00"))
 
 
 def price_text(value: Column | str) -> Column:
@@ -69,8 +85,7 @@ def price_text(value: Column | str) -> Column:
     ``printf``, as long as the double's shortest digits reach the second decimal; it only
     adds thousands separators and spells non-finite values differently. From ``2**46`` up,
     where doubles lie 1/64 or more apart, it pads the shortest digits with zeros instead,
-    so magnitudes from there to ``2**125`` (about 4.3e37) are written from their exact
-    value; larger ones keep the padded shortest digits.
+    so those are written from their exact value.
     """
     v = _col(value)
     digits = F.regexp_replace(F.format_number(v, 2), ",", "")
@@ -80,7 +95,7 @@ def price_text(value: Column | str) -> Column:
         .when(v == F.lit(float("inf")), F.lit("inf"))
         .when(v == F.lit(float("-inf")), F.lit("-inf"))
         .when((a >= F.lit(_COARSE_FROM)) & (a < F.lit(_LONG_LIMIT)), _coarse_price_text(v))
-        .when((a >= F.lit(_LONG_LIMIT)) & (a < F.lit(_DECIMAL_LIMIT)), _huge_price_text(v))
+        .when(a >= F.lit(_LONG_LIMIT), _huge_price_text(v))
         .otherwise(digits)
     )
 

@@ -33,6 +33,21 @@ def parse_number(text: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), F.trim(t).try_cast("double"))
 
 
+def text_value(value: Column) -> Column:
+    """A JSON string's content, or the JSON text of any other non-null value (a variant)."""
+    return F.variant_get(value, "$", "string")
+
+
+def string_value(value: Column) -> Column:
+    """A JSON string's content; null for any other value (a variant)."""
+    return F.when(F.schema_of_variant(value) == "STRING", text_value(value))
+
+
+def object_id(value: Column) -> Column:
+    """The string ``$oid`` inside a document's ``_id`` (a variant), else null."""
+    return string_value(F.try_variant_get(value, '$["$oid"]', "variant"))
+
+
 def parse_local_time(text: Column | str) -> Column:
     """``timestamp_ntz`` of a ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` text, else null.
 

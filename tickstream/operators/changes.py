@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.functions import object_id, text_value
 from tickstream.operators.messages import (
     NO_STOCK,
     NOT_OBJECT,
+    document_text,
+    landed_line,
     parse_object,
-    RECEIVED_TIME,
     received_date,
     received_time_text,
-    stamp,
     trade_fields,
+    with_time,
 )
+from tickstream.sources.landing import ACCEPTED_LINE, OUTCOME, RECEIVED_DATE, REJECTED_LINE
 
 # The captured namespace and the topic prefix of the capture connector.
 TRADE_DB = "bourse"
@@ -33,8 +36,8 @@ def with_document(events: DataFrame) -> DataFrame:
 
 
 def document_id(document_key: Column) -> Column:
-    """The ``$oid`` inside a ``documentKey`` JSON text, or null."""
-    return F.get_json_object(document_key, "$._id.$oid")
+    """The string ``$oid`` inside a ``documentKey`` JSON text, or null."""
+    return object_id(F.try_variant_get(F.try_parse_json(document_key), "$._id", "variant"))
 
 
 def change_documents(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_COLL) -> DataFrame:
@@ -92,7 +95,7 @@ def parsed_documents(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_CO
 
 def rejected_documents(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_COLL) -> DataFrame:
     docs = parsed_documents(events, db, coll)
-    stock = F.variant_get(F.col("doc").getItem("stock"), "$", "string")
+    stock = text_value(F.col("doc").getItem("stock"))
     reason = F.when(F.col("doc").isNull(), F.lit(NOT_OBJECT)).when(stock.isNull(), F.lit(NO_STOCK))
     # A reason exists exactly when there is no stock (a document that is no object has
     # none); filtering on the stock keeps the pushed-down condition to one parse.
@@ -113,14 +116,21 @@ def change_trades(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_COLL)
     )
 
 
-def landed_change_rows(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_COLL) -> DataFrame:
-    """Landing rows of the namespace's object documents, stamped with the change time."""
-    docs = parsed_documents(events, db, coll).where(F.col("doc").isNotNull())
-    rt = received_time_text(F.col("wallTime"))
-    doc = F.col("doc")
-    return docs.select(
-        "token",
-        received_date(F.col("wallTime")).alias("received_date"),
-        F.to_json(stamp(doc, {RECEIVED_TIME: rt})).alias("document"),
-        F.to_json(stamp(doc, {RECEIVED_TIME: rt, "received_token": F.col("token")})).alias("value"),
+def change_landing_lines(
+    events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_COLL, need_stock: bool = False
+) -> DataFrame:
+    """One line (``value``) for every document of the namespace, for a landing table: objects,
+    stamped with the change time and token, or the reason why a document is rejected. With
+    ``need_stock`` objects without a stock are rejected too."""
+    docs = parsed_documents(events, db, coll)
+    doc, text = F.col("doc"), F.col("fullDocument")
+    reason = F.when(doc.isNull(), NOT_OBJECT)
+    if need_stock:
+        reason = reason.when(text_value(doc.getItem("stock")).isNull(), NO_STOCK)
+    document = document_text(with_time(doc, received_time_text(F.col("wallTime"))), text)
+    reject = F.to_json(F.struct("token", F.col("reason"), text.alias("raw")))
+    return docs.withColumn("reason", reason).select(
+        F.when(F.col("reason").isNull(), landed_line(document, token=F.col("token"))).otherwise(reject).alias("value"),
+        F.when(F.col("reason").isNull(), ACCEPTED_LINE).otherwise(REJECTED_LINE).alias(OUTCOME),
+        received_date(F.col("wallTime")).alias(RECEIVED_DATE),
     )

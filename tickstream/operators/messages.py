@@ -4,17 +4,20 @@ A message value is UTF-8 JSON. The capture connector wraps each document as a JS
 (so the object arrives doubly encoded); other producers send the object itself. Both are
 accepted. Anything else is quarantined with a reason instead of stopping ingestion.
 
-Each value is parsed once into ``map<string, variant>``: that one parse tells objects from
-everything else, yields the fields by their exact (case-sensitive) names, and keeps every
-field with its JSON type for the landed copy.
+Each value is parsed once into variants, which tell JSON strings, objects and everything else
+apart and keep every field with its type for the landed copy; only a string's content is parsed
+again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions import iso_micros_text, parse_number, utc_wall_clock
+from tickstream.functions import iso_micros_text, object_id, parse_local_time, parse_number, string_value, text_value, utc_wall_clock
+from tickstream.sources.landing import ACCEPTED_LINE, OUTCOME, RECEIVED_DATE, REJECTED_LINE, STAMPS
 
 # The trade topic: <prefix>.<database>.<collection> of the captured trade collection.
 TRADE_TOPIC = "tradecap.bourse.fills"
@@ -27,11 +30,10 @@ NO_STOCK = "no_stock"
 ACCEPTED = "accepted"
 OTHER_TOPIC = "other_topic"
 
-# Stamps added to a document when it lands.
 RECEIVED_TIME = "received_time"
-STAMP_FIELDS = ("received_time", "received_partition", "received_offset", "received_token")
-
-DOCUMENT_MAP = "map<string,variant>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Whole numbers of more digits do not fit a variant exactly.
+LONG_NUMBER = "[0-9]{39}"
 
 
 def on_topic(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
@@ -44,75 +46,53 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
-def _single_value(text: Column, kind: str) -> Column:
-    """An array with the text's JSON values as its one element, or an empty array when the text
-    holds junk, several values or none.
+def _bind(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` evaluated once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    The JSON reader stops at the end of the first value; inside brackets it has to read on.
-    """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
-    # The lambda names the parsed array, so that it is parsed once.
-    return F.filter(F.array(elements), lambda parsed: F.size(parsed) == 1)
 
+def parse_json(text: Column) -> Column:
+    """The text's one JSON value as a variant, or null when it holds junk, several values or none.
 
-def _only_element(text: Column, kind: str) -> Column:
-    return F.get(F.get(_single_value(text, kind), 0), 0)
+    The JSON reader stops at the end of the first value. So the text is read as the first
+    element of an array that ends with the text's hash, which no text can close before.
+    """
+    end = F.xxhash64(text)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")), "array<variant>", STRICT_JSON)
 
+    def only_element(elements: Column) -> Column:
+        at_end = F.try_variant_get(F.get(elements, 1), "$", "bigint") == end
+        return F.when((F.size(elements) == 2) & at_end, F.get(elements, 0))
 
-def parse_object(text: Column) -> Column:
-    """The fields of a JSON object as a map, or null when the text is not one valid object. Of
-    a repeated key the last value counts."""
-    return F.map_from_entries(F.map_entries(_only_element(text, DOCUMENT_MAP)))
+    return _bind(parsed, only_element)
 
 
-def _string_content(text: Column) -> Column:
-    return _only_element(text, "string")
+def _fields(value: Column) -> Column:
+    """The fields of a variant that is an object as a map, else null."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def parse_document(text: Column) -> Column:
-    """The document map of a JSON text holding an object, plain or doubly encoded; null
-    when the text holds no object."""
-    plain = parse_object(text)
-    double = parse_object(F.when(_starts_as_string(text), _string_content(text)))
-    # coalesce evaluates the second parse only when the first gives no object.
-    return F.coalesce(plain, double)
+def parse_object(text: Column) -> Column:
+    """The fields of a JSON object as a map, or null when the text is not one valid object. Of
+    a repeated key the last value counts."""
+    return _fields(parse_json(text))
 
 
 def _starts_as_string(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith('"')
 
 
-def document_encoding(text: Column, doc: Column) -> tuple[Column, Column]:
-    """``(encoding, document text)`` of a parsed value, from its text and its parsed map.
-
-    A text that opens with a quote cannot hold a plain object, so a document parsed from it
-    was doubly encoded; any other document was plain. Neither needs another parse.
-    """
-    double = _starts_as_string(text)
-    encoding = F.when(doc.isNotNull(), F.when(double, F.lit("double")).otherwise(F.lit("plain")))
-    doc_text = F.when(doc.isNotNull(), F.when(double, _string_content(text)).otherwise(text))
-    return encoding, doc_text
-
-
-def _string_field(doc: Column, name: str) -> Column:
-    """A field's value when it is a JSON string, else null."""
-    v = doc.getItem(name)
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-
-
-def _text_field(doc: Column, name: str) -> Column:
-    """A field's string value, or the JSON text of any other non-null value."""
-    return F.variant_get(doc.getItem(name), "$", "string")
-
-
-def _number_field(doc: Column, name: str) -> Column:
-    """A JSON number's value, or a numeric string's value; null for anything else."""
-    return parse_number(_text_field(doc, name))
+def parse_value(text: Column) -> Column:
+    """``(is_json, doc, doc_text)`` of a value: whether it is valid JSON, and the fields and the
+    own text of the object it holds, plain or doubly encoded; null when it holds none."""
+    is_string = _starts_as_string(text)
 
+    def parts(value: Column) -> Column:
+        own_text = F.when(is_string, text_value(value)).otherwise(text)
+        doc = F.when(is_string, parse_object(text_value(value))).otherwise(_fields(value))
+        return F.struct(value.isNotNull().alias("is_json"), doc.alias("doc"), own_text.alias("doc_text"))
 
-def _object_id(doc: Column) -> Column:
-    oid = F.try_variant_get(doc.getItem("_id"), '$["$oid"]', "variant")
-    return F.when(F.schema_of_variant(oid) == "STRING", F.variant_get(oid, "$", "string"))
+    return _bind(parse_json(text), parts)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -120,35 +100,30 @@ def decode(messages: DataFrame) -> DataFrame:
     ``stock`` and ``outcome`` to messages. ``outcome`` is ``accepted`` or the quarantine
     reason.
     """
-    raw = value_text(F.col("value"))
-    df = messages.withColumn("raw", raw)
-    df = df.withColumn("doc", parse_document(F.col("raw")))
-    encoding, doc_text = document_encoding(F.col("raw"), F.col("doc"))
-    df = df.withColumn("encoding", encoding).withColumn("doc_text", doc_text)
-    stock = _text_field(F.col("doc"), "stock")
-    df = df.withColumn("stock", stock)
+    df = messages.withColumn("raw", value_text(F.col("value")))
+    df = df.withColumn("parsed", parse_value(F.col("raw")))
+    doc = F.col("parsed.doc")
+    df = df.withColumn("doc", doc).withColumn("stock", text_value(doc.getItem("stock")))
+    encoding = F.when(F.col("doc").isNotNull(), F.when(_starts_as_string(F.col("raw")), "double").otherwise("plain"))
     outcome = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-        .when(F.col("doc").isNotNull() & F.col("stock").isNotNull(), F.lit(ACCEPTED))
+        .when(F.col("stock").isNotNull(), F.lit(ACCEPTED))
         .when(F.col("doc").isNotNull(), F.lit(NO_STOCK))
-        .when(F.col("raw").isNull() | (F.size(_single_value(F.col("raw"), "variant")) == 0), F.lit(NOT_JSON))
-        .otherwise(F.lit(NOT_OBJECT))
+        .when(F.col("parsed.is_json"), F.lit(NOT_OBJECT))
+        .otherwise(F.lit(NOT_JSON))
     )
-    return df.withColumn("outcome", outcome)
-
-
-def document_text(doc: Column) -> Column:
-    return F.to_json(doc)
+    doc_text = F.when(F.col("doc").isNotNull(), F.col("parsed.doc_text"))
+    return df.withColumns({"encoding": encoding, "doc_text": doc_text, "outcome": outcome}).drop("parsed")
 
 
 def trade_fields(doc: Column) -> list[Column]:
     """Typed trade columns of a decoded document map."""
     return [
-        _object_id(doc).alias("trade_id"),
-        _text_field(doc, "stock").alias("stock"),
-        _string_field(doc, "type").alias("type"),
-        _number_field(doc, "price").alias("price"),
-        _number_field(doc, "previousPrice").alias("previous_price"),
+        object_id(doc.getItem("_id")).alias("trade_id"),
+        text_value(doc.getItem("stock")).alias("stock"),
+        string_value(doc.getItem("type")).alias("type"),
+        parse_number(text_value(doc.getItem("price"))).alias("price"),
+        parse_number(text_value(doc.getItem("previousPrice"))).alias("previous_price"),
     ]
 
 
@@ -184,12 +159,34 @@ def decoded_trades(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
     )
 
 
-def stamp(doc: Column, stamps: dict[str, Column]) -> Column:
-    """The document map with the given stamp fields set, replacing any it carried."""
-    names = list(stamps)
-    kept = F.map_filter(doc, lambda k, v: ~k.isin(*names))
-    added = F.create_map(*[x for n in names for x in (F.lit(n), stamps[n].cast("variant"))])
-    return F.map_concat(kept, added)
+def document_text(doc: Column, text: Column) -> Column:
+    """A document map as JSON text. Where ``text``, which it was parsed from, holds a whole number
+    too long for a variant, such values keep their own digits."""
+
+    def fields(own: Column) -> Column:
+        def field(entry: Column) -> Column:
+            value = entry["value"]
+            exact = F.when(F.schema_of_variant(value).contains("DOUBLE"), own[entry["key"]]).otherwise(F.to_json(value))
+            return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), exact)
+
+        return F.array_join(F.transform(F.map_entries(doc), field), ",")
+
+    exact = F.concat(F.lit("{"), _bind(F.from_json(text, "map<string,string>"), fields), F.lit("}"))
+    return F.when(text.rlike(LONG_NUMBER), exact).otherwise(F.to_json(doc))
+
+
+def with_time(doc: Column, time_text: Column) -> Column:
+    """The document map with ``received_time`` set, replacing any it carried."""
+    others = F.map_filter(doc, lambda k, v: k != F.lit(RECEIVED_TIME))
+    return F.map_concat(others, F.create_map(F.lit(RECEIVED_TIME), time_text.cast("variant")))
+
+
+def landed_line(document: Column, **stamps: Column) -> Column:
+    """A landing line: the document text with the stamps under one key of their own at its end,
+    so that no field of the document is lost and its text can be cut out again."""
+    named = F.struct(*[column.alias(name) for name, column in stamps.items()])
+    fields = _bind(document, lambda text: F.left(text, F.length(text) - 1))
+    return F.concat(fields, F.lit(f',"{STAMPS}":'), F.to_json(named), F.lit("}"))
 
 
 def received_time_text(ts: Column) -> Column:
@@ -201,50 +198,60 @@ def received_date(ts: Column) -> Column:
     return utc_wall_clock(ts).cast("date")
 
 
-# Position stamps of a landed topic message: stamp field -> message column.
-TOPIC_POSITION = {"received_partition": "partition", "received_offset": "offset"}
+# What identifies a message of the topic: stamp -> message column.
+TOPIC_POSITION = {"partition": "partition", "offset": "offset"}
 
 
-def landing_rows(
-    messages: DataFrame,
-    topic: str | None = TRADE_TOPIC,
-    position: dict[str, str] | None = None,
-    keep: tuple[str, ...] = ("partition", "offset"),
-) -> DataFrame:
-    """Accepted messages as landing rows: the stamped document as one JSON line (``value``)
-    plus the columns the landing table is partitioned and keyed by.
+def landing_lines(messages: DataFrame, topic: str | None = TRADE_TOPIC, position: dict[str, str] = TOPIC_POSITION) -> DataFrame:
+    """One line (``value``) for every message of ``topic``, for a landing table.
 
-    The document gets ``received_time`` (the message time as UTC wall clock) and, in the
-    landed line only, the position stamps that identify the message.
+    An accepted message gives its document, stamped with ``received_time`` (the message time as
+    UTC wall clock) and its position; a rejected one gives its position, the reason and its raw
+    text. Both come from one parse of the value.
     """
-    position = TOPIC_POSITION if position is None else position
-    scoped = on_topic(messages, topic) if topic else messages
-    dec = accepted(decode(scoped))
-    rt = received_time_text(F.col("timestamp"))
-    doc = F.col("doc")
-    document = stamp(doc, {RECEIVED_TIME: rt})
-    line = stamp(doc, {RECEIVED_TIME: rt, **{k: F.col(c) for k, c in position.items()}})
+    dec = decode(on_topic(messages, topic) if topic else messages)
+    stamps = {name: F.col(column) for name, column in position.items()}
+    document = document_text(with_time(F.col("doc"), received_time_text(F.col("timestamp"))), F.col("doc_text"))
+    reject = F.to_json(F.struct(*[c.alias(n) for n, c in stamps.items()], F.col("outcome").alias("reason"), "raw"))
+    is_accepted = F.col("outcome") == ACCEPTED
     return dec.select(
-        *keep,
-        rt.alias("received_time"),
-        received_date(F.col("timestamp")).alias("received_date"),
-        document_text(document).alias("document"),
-        F.to_json(line).alias("value"),
+        F.when(is_accepted, landed_line(document, **stamps)).otherwise(reject).alias("value"),
+        F.when(is_accepted, ACCEPTED_LINE).otherwise(REJECTED_LINE).alias(OUTCOME),
+        received_date(F.col("timestamp")).alias(RECEIVED_DATE),
     )
 
 
 def landed_messages(lines: DataFrame) -> DataFrame:
     """Landing lines (``value`` and ``received_date``) read back as landed messages: the
-    position stamps, the arrival stamp and the document without the position stamps."""
-    m = F.from_json(F.col("value"), DOCUMENT_MAP)
-    df = lines.withColumn("m", m)
-    positions = [s for s in STAMP_FIELDS if s != RECEIVED_TIME]
-    doc = F.map_filter(F.col("m"), lambda k, v: ~k.isin(*positions))
-    return df.select(
-        F.variant_get(F.col("m").getItem("received_partition"), "$", "int").alias("partition"),
-        F.variant_get(F.col("m").getItem("received_offset"), "$", "bigint").alias("offset"),
-        F.variant_get(F.col("m").getItem("received_token"), "$", "string").alias("token"),
-        F.variant_get(F.col("m").getItem(RECEIVED_TIME), "$", "string").alias("received_time"),
-        F.col("received_date"),
-        F.to_json(doc).alias("document"),
+    stamps, the arrival time and the document's own text."""
+    key = f',"{STAMPS}":'
+    size = F.length("value") - F.length(F.substring_index("value", key, -1)) - len(key)
+    stamped = F.from_json("value", f"{RECEIVED_TIME} string, {STAMPS} struct<partition: int, offset: bigint, token: string>")
+    return lines.withColumn("stamped", stamped).select(
+        f"stamped.{STAMPS}.*",
+        f"stamped.{RECEIVED_TIME}",
+        RECEIVED_DATE,
+        F.concat(F.left("value", size), F.lit("}")).alias("document"),
+    )
+
+
+# Landed times are local times of the exchange.
+EXCHANGE_OFFSET = dt.timedelta(hours=5, minutes=30)
+
+
+def restored_messages(records: DataFrame, topic: str = TRADE_TOPIC, utc_offset: dt.timedelta = EXCHANGE_OFFSET) -> DataFrame:
+    """Landed records as messages of ``topic`` again: keyed by document id, the document wrapped as
+    a JSON string as capture does, timed by its local arrival time at ``utc_offset``.
+
+    Every record gives a message, repeats and records without a stock included. Fields without a
+    value are left out of the document.
+    """
+    document = F.to_json(F.struct("_id", "previousPrice", "stock", "type", "price", RECEIVED_TIME))
+    local_micros = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), parse_local_time(RECEIVED_TIME))
+    return records.select(
+        F.lit(topic).alias("topic"),
+        F.to_json(F.struct("_id")).alias("key"),
+        F.to_json(document.cast("variant")).alias("value"),
+        F.timestamp_micros(local_micros - utc_offset // dt.timedelta(microseconds=1)).alias("timestamp"),
+        "landed_file",
     )

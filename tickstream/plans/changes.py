@@ -17,27 +17,28 @@ from tickstream.operators.changes import (
     TRADE_DB,
     capture_messages,
     change_documents,
+    change_landing_lines,
     change_trades,
-    landed_change_rows,
     rejected_documents,
     topic_name,
 )
+from tickstream.operators.collection import document_versions, token_ranges
 from tickstream.operators.messages import landed_messages
 from tickstream.operators.summary import freshness, summarize
+from tickstream.operators.trades import accepted_trades, typed_trades
 from tickstream.session import job, job_workspace
-from tickstream.sources.landing import RECEIVED_DATE, read_landing_lines, write_landing
+from tickstream.sources.landing import LandingTable
 from tickstream.sources.schemas import CAPTURED_MESSAGE_SCHEMA
 from tickstream.sources.snapshot import SnapshotStore
 from tickstream.sources.tables import read_change_events
 from tickstream.sources.topics import MessageTable
 from tickstream.streaming.capture import CaptureJob
+from tickstream.streaming.collection import ReplicaJob
 from tickstream.streaming.landing import LandingJob
 from tickstream.streaming.replay import replay_groups
 from tickstream.streaming.summary import CHANGE_TIE_BREAK, SummaryJob
 
 CAPTURE_COLUMNS = ["token", "topic", "key", "value", "timestamp"]
-# Stamp carrying the change token through the landing table, as the latest-row tie-break.
-TOKEN_POSITION = {"received_token": "token"}
 
 
 @job
@@ -81,12 +82,9 @@ def capture_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_change_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the trade collection's object documents stamped with the change time,
     partitioned by date; documents that are not objects go to the quarantine."""
-    ws = job_workspace(spark, "land-changes")
-    events = read_change_events(spark, tables_dir)
-    rejected_documents(events).where(F.col("reason") == "not_object").write.parquet(f"{ws}/quarantine")
-    write_landing(landed_change_rows(events), f"{ws}/landing", RECEIVED_DATE)
-    landed = landed_messages(read_landing_lines(spark, f"{ws}/landing"))
-    return landed.select("token", "received_date", "document")
+    table = LandingTable(spark, f"{job_workspace(spark, 'land-changes')}/landing")
+    table.append(change_landing_lines(read_change_events(spark, tables_dir)), 0)
+    return landed_messages(table.read()).select("token", "received_date", "document")
 
 
 @job
@@ -100,14 +98,10 @@ def change_feed_stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def change_feed_price_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch chain from change events to the board: namespace filter, documents, stamped
     landing table, summary snapshot, board and freshness."""
-    from tickstream.operators.trades import accepted_trades, typed_trades
-    from tickstream.sources.landing import read_landing
-
     ws = job_workspace(spark, "change-board")
-    events = read_change_events(spark, tables_dir)
-    rejected_documents(events).write.parquet(f"{ws}/quarantine")
-    write_landing(landed_change_rows(events), f"{ws}/landing", RECEIVED_DATE)
-    trades = accepted_trades(typed_trades(read_landing(spark, f"{ws}/landing"), keep=["received_token"]))
+    table = LandingTable(spark, f"{ws}/landing")
+    table.append(change_landing_lines(read_change_events(spark, tables_dir), need_stock=True), 0)
+    trades = accepted_trades(typed_trades(table.read_records(), keep=["received_token"]))
     store = SnapshotStore(spark, f"{ws}/snapshot")
     store.upsert(summarize(trades, tie_break=CHANGE_TIE_BREAK), 0)
     current = store.current()
@@ -184,12 +178,11 @@ def change_feed_stream_board(spark: SparkSession, tables_dir: str, slices: int =
     """The whole streaming chain: change events -> topic -> landing table -> running summary
     -> snapshot -> board, every stage resuming from its own checkpoint."""
     ws, events_dir, topic = _capture_parts(spark, "change-stream-board")
-    landing = f"{ws}/landing"
+    table = LandingTable(spark, f"{ws}/landing")
     store = SnapshotStore(spark, f"{ws}/snapshot")
     capture = CaptureJob(events_dir, topic, f"{ws}/checkpoints/capture")
-    land = LandingJob(topic, landing, f"{ws}/checkpoints/landing", f"{ws}/quarantine", topic=None,
-                      position=TOKEN_POSITION)
-    summary = SummaryJob(landing, store, f"{ws}/checkpoints/summary", tie_break=CHANGE_TIE_BREAK)
+    land = LandingJob(topic, table, f"{ws}/checkpoints/landing", topic=None, position={"token": "token"})
+    summary = SummaryJob(table.accepted_path, store, f"{ws}/checkpoints/summary", tie_break=CHANGE_TIE_BREAK)
 
     def run() -> None:
         capture.run_available(spark)
@@ -200,3 +193,25 @@ def change_feed_stream_board(spark: SparkSession, tables_dir: str, slices: int =
     current = store.current()
     freshness(current).write.mode("overwrite").parquet(f"{ws}/freshness")
     return to_board(current)
+
+
+# --- the collection itself -----------------------------------------------------------------
+
+
+@job
+def mirror_trade_collection(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
+    """The documents that the trade collection holds after all of its changes, from a replica that
+    takes them in as they arrive, over several runs on one checkpoint."""
+    ws, events_dir, _ = _capture_parts(spark, "mirror-collection")
+    replica = ReplicaJob(events_dir, f"{ws}/replica", f"{ws}/checkpoints/replica")
+    parts = time_slices(read_change_events(spark, tables_dir), slices, order_col="token")
+    replay_groups(parts, _publish_events(events_dir), lambda: replica.run_available(spark))
+    return replica.documents(spark)
+
+
+@job
+def trade_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every trade document with the period in which it was valid."""
+    ordered = f"{job_workspace(spark, 'version-history')}/events"
+    token_ranges(read_change_events(spark, tables_dir)).write.parquet(ordered)
+    return document_versions(spark.read.parquet(ordered))

@@ -17,18 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators.board import to_board
-from tickstream.operators.summary import freshness
+from tickstream.operators.summary import freshness, summarize
 from tickstream.operators.trades import TYPED_TRADE_COLUMNS, accepted_trades, rejected_records, typed_trades
 from tickstream.session import job, job_workspace
 from tickstream.sources.batches import BatchTable
-from tickstream.sources.landing import land_records, read_landing_stream
+from tickstream.sources.landing import land_records, read_landing, read_landing_stream
 from tickstream.sources.snapshot import SnapshotStore
 from tickstream.sources.tables import read_trade_records
 from tickstream.sources.versions import VersionedTable
 from tickstream.streaming.daily import DAILY_KEYS, DailySummaryJob, daily_schema
 from tickstream.streaming.publish import SummaryTopicPublisher, summary_from_messages
 from tickstream.streaming.replay import LandingReplay
-from tickstream.streaming.summary import SummaryJob, Trigger, await_first_batch, changed_rows, state_per_batch
+from tickstream.streaming.summary import SummaryJob, Trigger, await_batches, changed_rows, state_per_batch
 
 DEFAULT_AS_OF_BATCH = 9
 DEFAULT_RETENTION_CUTOFF = "2024-03-25"
@@ -163,17 +163,41 @@ def serve_board_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
 
 @job
 def periodic_summary_refresh(spark: SparkSession, tables_dir: str, interval: str = DEFAULT_REFRESH_INTERVAL) -> DataFrame:
-    """The summary on a fixed refresh interval until stopped; returns the final snapshot."""
+    """The summary on a fixed refresh interval until stopped; returns the final snapshot.
+
+    Landing files keep arriving while it runs: half of the days are there at the start, the rest
+    come after the first refresh and are taken in by the next one.
+    """
     run = DayReplayRun(spark, tables_dir, "periodic-refresh")
-    for day in run.replay.days():
+    days = run.replay.days()
+    half = (len(days) + 1) // 2
+    for day in days[:half]:
         run.replay.publish(day)
-    # Every file is there before the start, so the first interval's batch takes them all.
     queries = run.job.start(spark, Trigger(interval=interval))
     try:
-        await_first_batch(queries)
+        await_batches(queries)
+        for day in days[half:]:
+            run.replay.publish(day)
+        if days[half:]:
+            await_batches(queries, 2)
     finally:
-        for q in queries:
-            q.stop()
+        for query in queries:
+            query.stop()
+    # A refresh may have started while days were still arriving.
+    run.job.run_available(spark)
+    return run.store.current()
+
+
+@job
+def stream_restart_summary(spark: SparkSession, tables_dir: str, runs: int = 4) -> DataFrame:
+    """The running summary over several runs on one checkpoint, each of which takes in the days that
+    arrived since the last, with a run between them that finds nothing new."""
+    run = DayReplayRun(spark, tables_dir, "restart-summary")
+    days = run.replay.days()
+    size = max(1, -(-len(days) // runs))
+    for start in range(0, len(days), size):
+        run.run_days(days[start : start + size])
+        run.job.run_available(spark)
     return run.store.current()
 
 
@@ -226,8 +250,9 @@ def rebuild_summary_from_landing(
     ws = job_workspace(spark, "rebuild-summary")
     landing = f"{ws}/landing"
     land_records(read_trade_records(spark, tables_dir), landing)
+    # The snapshot in service, which the rebuilt one replaces.
     published = VersionedTable(spark, f"{ws}/published_snapshot")
-    version = (published.current_version() or 0) + 1
+    version = published.commit(summarize(accepted_trades(typed_trades(read_landing(spark, landing))))) + 1
     store = SnapshotStore(spark, f"{ws}/summary/v{version}/snapshot")
     SummaryJob(
         landing,

@@ -184,10 +184,11 @@ def retain_landing_days(records: DataFrame, cutoff: str | dt.date) -> DataFrame:
 
 
 def retained_trades(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_RETENTION_CUTOFF) -> DataFrame:
-    """End-of-day retention as a new table version; the old version stays readable until
-    the new one is committed, which replaces it in one step."""
+    """End-of-day retention as a new version of the landed table; the old version stays readable
+    until the new one is committed, which replaces it in one step."""
     table = VersionedTable(spark, f"{job_workspace(spark, 'retention')}/trade_records")
-    table.commit(retain_landing_days(read_trade_records(spark, tables_dir), cutoff))
+    table.commit(read_trade_records(spark, tables_dir))
+    table.commit(retain_landing_days(table.read(), cutoff))
     return table.read()
 
 

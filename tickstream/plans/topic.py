@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickstream.functions import landing_label_text, parse_local_time
 from tickstream.operators.board import to_board
 from tickstream.operators.messages import (
     ACCEPTED,
@@ -21,20 +22,23 @@ from tickstream.operators.messages import (
     landed_messages,
     on_topic,
     quarantined,
+    restored_messages,
 )
 from tickstream.operators.summary import freshness, summarize
 from tickstream.operators.trades import accepted_trades, typed_trades
 from tickstream.session import job, job_workspace
-from tickstream.sources.landing import read_landing, read_landing_lines
+from tickstream.sources.landing import LandingTable
 from tickstream.sources.snapshot import SnapshotStore, summary_schema
-from tickstream.sources.tables import read_topic_messages
+from tickstream.sources.tables import read_topic_messages, read_trade_records
 from tickstream.sources.topics import MessageTable
 from tickstream.streaming.landing import LandingJob
 from tickstream.streaming.replay import replay_groups
-from tickstream.streaming.summary import TOPIC_TIE_BREAK, SummaryJob, Trigger, await_first_batch
+from tickstream.streaming.summary import TOPIC_TIE_BREAK, SummaryJob, Trigger, await_batches
 
 # Topic positions order a stock's messages when their times tie.
 POSITION_TIE_BREAK = ("partition", "offset")
+# First landing day that end-of-day retention keeps.
+DEFAULT_RETENTION_CUTOFF = "2024-03-25"
 LANDED_COLUMNS = ["partition", "offset", "received_time", "received_date", "document"]
 
 
@@ -109,93 +113,111 @@ def offset_slices(messages: DataFrame, slices: int) -> list[DataFrame]:
     return [messages.where(piece == i) for i in range(slices)]
 
 
-def _landing_parts(spark: SparkSession, job: str):
+def _landing_parts(spark: SparkSession, job: str, max_files_per_trigger: int | None = None, **options):
+    """The working folder of one run, its message table and the job that lands it."""
     ws = job_workspace(spark, job)
-    return ws, MessageTable(f"{ws}/topic"), f"{ws}/landing", f"{ws}/quarantine", f"{ws}/checkpoints"
+    topic = MessageTable(f"{ws}/topic", max_files_per_trigger=max_files_per_trigger)
+    return ws, topic, LandingJob(topic, LandingTable(spark, f"{ws}/landing"), f"{ws}/checkpoints/landing", **options)
 
 
-def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
+def read_landed(table: LandingTable) -> DataFrame:
     """The landing table as landed messages: position, arrival stamp, date and document."""
-    return landed_messages(read_landing_lines(spark, landing_dir)).select(*LANDED_COLUMNS)
+    return landed_messages(table.read()).select(*LANDED_COLUMNS)
 
 
 @job
 def land_topic_messages(spark: SparkSession, tables_dir: str, max_records_per_file: int | None = None) -> DataFrame:
     """Land every accepted trade message as a stamped JSON document, partitioned by arrival
     date, quarantining the rest; returns the landing table."""
-    _, topic, landing, quarantine, ckpt = _landing_parts(spark, "land-topic")
+    _, topic, landing = _landing_parts(spark, "land-topic", max_records_per_file=max_records_per_file)
     topic.publish(read_topic_messages(spark, tables_dir))
-    job = LandingJob(topic, landing, ckpt, quarantine, max_records_per_file=max_records_per_file)
-    job.run_available(spark)
-    return read_landed(spark, landing)
+    landing.run_available(spark)
+    return read_landed(landing.table)
 
 
 @job
 def drain_landing_on_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land everything pending and stop; a second run on the same checkpoint adds nothing."""
-    _, topic, landing, quarantine, ckpt = _landing_parts(spark, "drain-landing")
+    _, topic, landing = _landing_parts(spark, "drain-landing")
     topic.publish(read_topic_messages(spark, tables_dir))
-    job = LandingJob(topic, landing, ckpt, quarantine)
-    job.run_available(spark)
-    job.run_available(spark)
-    return read_landed(spark, landing)
+    landing.run_available(spark)
+    landing.run_available(spark)
+    return read_landed(landing.table)
 
 
+@job
 def timed_landing_flush(
     spark: SparkSession, tables_dir: str, interval: str = "5 seconds", slices: int = 3
 ) -> DataFrame:
     """Land continuously on an interval trigger while messages keep arriving."""
-    _, topic, landing, quarantine, ckpt = _landing_parts(spark, "timed-landing")
+    _, topic, landing = _landing_parts(spark, "timed-landing")
     parts = offset_slices(read_topic_messages(spark, tables_dir), slices)
     topic.publish(parts[0])
-    queries = LandingJob(topic, landing, ckpt, quarantine).start(spark, Trigger(interval=interval))
+    query = landing.start(spark, Trigger(interval=interval))
     try:
         # Messages keep arriving while the job runs; each interval lands what came since.
         for part in parts[1:]:
             topic.publish(part)
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
-    return read_landed(spark, landing)
+        query.stop()
+    return read_landed(landing.table)
 
 
 def _run_then_stop_midway(spark: SparkSession, job: LandingJob) -> None:
     """Start the job, let it commit at least one micro-batch, and stop it wherever it is."""
-    queries = job.start(spark, Trigger(interval="0 seconds"))
+    query = job.start(spark, Trigger(interval="0 seconds"))
     try:
-        await_first_batch(queries)
+        await_batches([query])
     finally:
-        for q in queries:
-            q.stop()
+        query.stop()
 
 
 @job
 def resume_topic_landing(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
     """Land the topic over several runs on one checkpoint: each run continues from the saved
     positions, one run is stopped mid-way, and the last run drains the rest."""
-    _, topic, landing, quarantine, ckpt = _landing_parts(spark, "resume-landing")
-    parts = offset_slices(read_topic_messages(spark, tables_dir), slices)
-    job = LandingJob(topic, landing, ckpt, quarantine, max_files_per_trigger=1)
-    for i, part in enumerate(parts):
+    _, topic, landing = _landing_parts(spark, "resume-landing", max_files_per_trigger=1)
+    for i, part in enumerate(offset_slices(read_topic_messages(spark, tables_dir), slices)):
         topic.publish(part)
         if i == 1:
-            _run_then_stop_midway(spark, job)
+            _run_then_stop_midway(spark, landing)
         else:
-            job.run_available(spark)
-    job.run_available(spark)
-    return read_landed(spark, landing)
+            landing.run_available(spark)
+    landing.run_available(spark)
+    return read_landed(landing.table)
+
+
+@job
+def live_landing_retention(
+    spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_RETENTION_CUTOFF, slices: int = 3
+) -> DataFrame:
+    """Purge landing days before ``cutoff`` from the live table, once between two micro-batches
+    of the landing stream and once after the last; returns what the table then holds."""
+    _, topic, landing = _landing_parts(spark, "live-retention")
+    parts = offset_slices(read_topic_messages(spark, tables_dir), slices)
+    topic.publish(parts[0])
+    query = landing.start(spark, Trigger(interval="0 seconds"))
+    try:
+        for part in parts[1:]:
+            query.processAllAvailable()
+            landing.table.purge_before(cutoff)
+            topic.publish(part)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    landing.table.purge_before(cutoff)
+    label = landing_label_text(parse_local_time("received_time"))
+    return read_landed(landing.table).select("partition", "offset", label.alias("landing_label"), "received_time", "document")
 
 
 @job
 def landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land accepted messages and read the landing table back as typed trades."""
-    _, topic, landing, quarantine, ckpt = _landing_parts(spark, "landing-roundtrip")
+    _, topic, landing = _landing_parts(spark, "landing-roundtrip")
     topic.publish(read_topic_messages(spark, tables_dir))
-    LandingJob(topic, landing, ckpt, quarantine).run_available(spark)
-    typed = typed_trades(read_landing(spark, landing), keep=["received_partition", "received_offset"])
-    return accepted_trades(typed).select(
+    landing.run_available(spark)
+    return accepted_trades(typed_trades(landing.table.read_records(), keep=["received_partition", "received_offset"])).select(
         F.col("received_partition").alias("partition"),
         F.col("received_offset").alias("offset"),
         "trade_id",
@@ -211,10 +233,10 @@ def landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roll_landing_files(spark: SparkSession, tables_dir: str, cap: int = 100) -> DataFrame:
     """Land with at most ``cap`` records per file; per arrival date, the records and files
     written and the largest file."""
-    _, topic, landing, quarantine, ckpt = _landing_parts(spark, "roll-landing")
+    _, topic, landing = _landing_parts(spark, "roll-landing", max_records_per_file=cap)
     topic.publish(read_topic_messages(spark, tables_dir))
-    LandingJob(topic, landing, ckpt, quarantine, max_records_per_file=cap).run_available(spark)
-    lines = read_landing_lines(spark, landing).select("received_date", F.col("_metadata.file_path").alias("file"))
+    landing.run_available(spark)
+    lines = landing.table.read().select("received_date", F.input_file_name().alias("file"))
     per_file = lines.groupBy("received_date", "file").agg(F.count(F.lit(1)).alias("n"))
     return per_file.groupBy("received_date").agg(
         F.sum("n").alias("records"), F.count(F.lit(1)).alias("files"), F.max("n").alias("largest_file")
@@ -265,16 +287,24 @@ def topic_price_board(spark: SparkSession, tables_dir: str, slices: int = 2) ->
 @job
 def topic_stream_price_board(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
     """The streaming chain topic -> landing table -> running summary -> snapshot -> board."""
-    ws, topic, landing, quarantine, ckpt = _landing_parts(spark, "topic-stream-board")
+    ws, topic, landing = _landing_parts(spark, "topic-stream-board")
     store = SnapshotStore(spark, f"{ws}/snapshot")
-    landing_job = LandingJob(topic, landing, f"{ckpt}/landing", quarantine)
-    summary_job = SummaryJob(landing, store, f"{ckpt}/summary", tie_break=TOPIC_TIE_BREAK)
+    summary_job = SummaryJob(landing.table.accepted_path, store, f"{ws}/checkpoints/summary", tie_break=TOPIC_TIE_BREAK)
 
     def run() -> None:
-        landing_job.run_available(spark)
+        landing.run_available(spark)
         summary_job.run_available(spark)
 
     replay_groups(offset_slices(read_topic_messages(spark, tables_dir), slices), topic.publish, run)
     current = store.current()
     freshness(current).write.mode("overwrite").parquet(f"{ws}/freshness")
     return to_board(current)
+
+
+@job
+def restore_topic_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refill a lost topic from the landed records, its redundant copy; returns the messages."""
+    messages = restored_messages(read_trade_records(spark, tables_dir))
+    topic = MessageTable(f"{job_workspace(spark, 'restore-topic')}/topic", messages.schema)
+    topic.publish(messages)
+    return topic.read(spark).select("topic", "value", "timestamp", "landed_file")

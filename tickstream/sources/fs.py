@@ -55,6 +55,12 @@ def make_directory(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder to ``target``, which does not exist yet; False if that failed."""
+    fs, jpath = _fs_and_path(spark, source)
+    return bool(fs.rename(jpath, _fs_and_path(spark, target)[1]))
+
+
 def delete_tree(spark: SparkSession, path: str) -> bool:
     """Remove ``path`` and everything under it. Callers pass only folders they created."""
     fs, jpath = _fs_and_path(spark, path)

@@ -13,18 +13,11 @@ TRADE_DOCUMENT_FIELDS = [
     T.StructField("price", T.StringType(), True),
 ]
 
-# One line of a landing file: the document plus the stamps added when it landed.
-# received_partition / received_offset / received_token identify the message or change
-# event that carried the document; landed_file names the file of a replayed record.
-LANDED_RECORD_SCHEMA = T.StructType(
-    TRADE_DOCUMENT_FIELDS
-    + [
-        T.StructField("received_time", T.StringType(), True),
-        T.StructField("landed_file", T.StringType(), True),
-        T.StructField("received_partition", T.IntegerType(), True),
-        T.StructField("received_offset", T.LongType(), True),
-        T.StructField("received_token", T.StringType(), True),
-    ]
+# One line of a landing file. Variants still tell a JSON string from any other value. The stamps
+# identify the message or change event that carried the document, or the file of a replayed record.
+LANDED_LINE_SCHEMA = (
+    "_id variant, previousPrice variant, stock variant, type variant, price variant, received_time string, "
+    "_landing struct<partition: int, offset: bigint, token: string, landed_file: string>"
 )
 
 # The stored trade_records table: landed documents with the file that held them.
@@ -36,20 +29,6 @@ TRADE_RECORD_SCHEMA = T.StructType(
     ]
 )
 
-# Fields read from a decoded document. _id is kept as raw JSON text so that an id of the
-# wrong shape becomes a null trade id instead of spoiling the other fields.
-DOCUMENT_FIELDS_SCHEMA = T.StructType(
-    [
-        T.StructField("_id", T.StringType(), True),
-        T.StructField("previousPrice", T.StringType(), True),
-        T.StructField("stock", T.StringType(), True),
-        T.StructField("type", T.StringType(), True),
-        T.StructField("price", T.StringType(), True),
-    ]
-)
-
-OBJECT_ID_SCHEMA = T.StructType([T.StructField("$oid", T.StringType(), True)])
-
 # The columns of Spark's Kafka source; a message table stores the same columns.
 TOPIC_MESSAGE_SCHEMA = T.StructType(
     [

@@ -11,11 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators.changes import TOPIC_PREFIX, TRADE_COLL, TRADE_DB, capture_messages
 from tickstream.sources.schemas import CHANGE_EVENT_SCHEMA
-from tickstream.sources.topics import KafkaTopic
+from tickstream.sources.topics import KafkaTopic, as_kafka_records
 from tickstream.streaming.summary import Trigger
 
 
@@ -41,7 +42,7 @@ class CaptureJob:
         events = read_change_stream(spark, self.events_dir, self.max_files_per_trigger)
         msgs = capture_messages(events, self.db, self.coll, self.prefix)
         if isinstance(self.sink, KafkaTopic):
-            out = msgs.selectExpr("key", "value", "topic", "timestamp")
+            out = as_kafka_records(msgs, F.col("topic"), token=F.col("token"))
             writer = out.writeStream.format("kafka").options(**self.sink.writer_options())
         else:
             writer = msgs.writeStream.format("parquet").option("path", self.sink.path)

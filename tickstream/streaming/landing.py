@@ -1,63 +1,41 @@
 """The landing job: trade-topic messages to the landing table, as a stream.
 
-Accepted messages are stamped with their arrival time and position and appended to the
-JSON-lines landing table, partitioned by arrival date. Rejected messages go to a quarantine
-table with their reason, by a second query on the same source, so ingestion never stops on
-a bad message. Both use Spark's file sink, whose log makes every file batch exactly-once:
-a restart on the same checkpoint continues from the saved positions, lands nothing twice
-and loses nothing. ``available_now`` drains what is pending and stops; an interval trigger
-flushes pending messages once per interval, and a batch with no messages writes no file.
+Each message is read and parsed once. Accepted ones are stamped with their arrival time and
+position, rejected ones get their reason, and both are written together, so ingestion never stops
+on a bad message. A micro-batch appears in the table as a whole and a repeated one changes
+nothing: a restart on the same checkpoint continues from the saved positions, lands nothing
+twice and loses nothing. ``available_now`` drains what is pending and stops; an interval trigger
+flushes pending messages once per interval, and without messages there is no batch.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstream.operators.messages import TRADE_TOPIC, decode, landing_rows, on_topic, quarantined
-from tickstream.sources.landing import landing_stream_writer
+from tickstream.operators.messages import TOPIC_POSITION, TRADE_TOPIC, landing_lines
+from tickstream.sources.landing import LandingTable
 from tickstream.streaming.summary import Trigger
 
 
 @dataclass
 class LandingJob:
     source: object  # a MessageTable or KafkaTopic
-    landing_dir: str
+    table: LandingTable
     checkpoint: str
-    quarantine_dir: str | None = None
     topic: str | None = TRADE_TOPIC
-    position: dict | None = None
+    position: dict[str, str] = field(default_factory=lambda: dict(TOPIC_POSITION))
     max_records_per_file: int | None = None
-    max_files_per_trigger: int | None = None
-
-    def _messages(self, spark: SparkSession) -> DataFrame:
-        if self.max_files_per_trigger and hasattr(self.source, "path"):
-            return self.source.read_stream(spark, self.max_files_per_trigger)
-        return self.source.read_stream(spark)
-
-    def start(self, spark: SparkSession, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
-        msgs = self._messages(spark)
-        rows = landing_rows(msgs, self.topic, self.position, keep=())
-        writer = landing_stream_writer(
-            rows, self.landing_dir, f"{self.checkpoint}/landing", max_records_per_file=self.max_records_per_file
-        )
-        writers = [trigger.apply(writer)]
-        if self.quarantine_dir:
-            scoped = on_topic(msgs, self.topic) if self.topic else msgs
-            ids = tuple(self.position.values()) if self.position else ("partition", "offset")
-            rejects = (
-                quarantined(decode(scoped), ids)
-                .writeStream.format("parquet")
-                .outputMode("append")
-                .option("path", self.quarantine_dir)
-                .option("checkpointLocation", f"{self.checkpoint}/quarantine")
-            )
-            writers.append(trigger.apply(rejects))
-        return [w.start() for w in writers]
+
+    def start(self, spark: SparkSession, trigger: Trigger = Trigger()) -> StreamingQuery:
+        def land(batch, batch_id: int) -> None:
+            self.table.append(landing_lines(batch, self.topic, self.position), batch_id, self.max_records_per_file)
+
+        writer = self.source.read_stream(spark).writeStream.foreachBatch(land)
+        return trigger.apply(writer.option("checkpointLocation", self.checkpoint)).start()
 
     def run_available(self, spark: SparkSession) -> None:
         """Land everything pending, then stop (the drain on shutdown)."""
-        for q in self.start(spark, Trigger(available_now=True)):
-            q.awaitTermination()
+        self.start(spark, Trigger(available_now=True)).awaitTermination()

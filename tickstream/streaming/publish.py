@@ -3,7 +3,7 @@
 After each committed snapshot batch, the batch's rows become keyed JSON messages: the stock
 as key, the summary row as a JSON object with the time as text. A message-table batch is
 committed by its marker, so publishing a batch twice is harmless; with Kafka the same rows
-go through Spark's Kafka sink.
+go through Spark's Kafka sink with the batch id as a header, by which a reader tells repeats.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickstream.functions import iso_micros_text, parse_local_time
 from tickstream.sources import fs
 from tickstream.sources.snapshot import BATCH_ID, SnapshotStore
-from tickstream.sources.topics import KafkaTopic
+from tickstream.sources.topics import KafkaTopic, as_kafka_records
 
 # Fields of a summary message's JSON value, and the type each is read back as.
 MESSAGE_VALUE_SCHEMA = (
@@ -69,7 +69,7 @@ class SummaryTopicPublisher:
         rows = self.spark.read.schema(store.schema).parquet(store.batch_dir(batch_id))
         msgs = summary_messages(rows)
         if isinstance(self.target, KafkaTopic):
-            out = msgs.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+            out = as_kafka_records(msgs, F.lit(self.target.topic), **{BATCH_ID: F.lit(int(batch_id))})
             out.write.format("kafka").options(**self.target.writer_options()).save()
             return
         folder = f"{self.target}/{BATCH_ID}={int(batch_id)}"

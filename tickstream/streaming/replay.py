@@ -30,8 +30,8 @@ class LandingReplay:
     """Replays trade records into a landing table one landing day at a time.
 
     The records are first written once into a staging table partitioned by landing day;
-    publishing a day copies that day's partition (and only it) into the landing table a
-    stream reads. Folders this replay created can be purged again, which is how end-of-day
+    publishing a day moves that day's folder (and only it) into the landing table a
+    stream reads, so a replay writes its records once. Folders this replay created can be purged again, which is how end-of-day
     retention of landing days is exercised.
     """
 
@@ -56,7 +56,8 @@ class LandingReplay:
 
     def publish(self, day: str) -> None:
         part = f"{LANDING_DAY}={day}"
-        self.spark.read.text(f"{self.stage_dir}/{part}").write.mode("append").text(f"{self.landing_dir}/{part}")
+        if not fs.move(self.spark, f"{self.stage_dir}/{part}", f"{self.landing_dir}/{part}"):
+            raise RuntimeError(f"cannot move landing day {day} into {self.landing_dir}")
         self._published.append(day)
 
     def run(self, job: Callable[[], None], days: Iterable[str] | None = None) -> list[str]:

@@ -10,6 +10,7 @@ same files.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -134,15 +135,13 @@ def state_per_batch(store: SnapshotStore) -> DataFrame:
     return expanded.select("batch_id", *store.schema.fieldNames())
 
 
-
-def await_first_batch(queries: Sequence[StreamingQuery]) -> None:
-    """Block until every query has completed at least one micro-batch, however long it takes."""
-    import time
-
+def await_batches(queries: Sequence[StreamingQuery], count: int = 1) -> None:
+    """Block until every query has completed ``count`` micro-batches since its checkpoint began,
+    however long it takes."""
     for q in queries:
-        while q.lastProgress is None:
+        while q.lastProgress is None or q.lastProgress["batchId"] + 1 < count:
             if q.exception() is not None:
                 raise RuntimeError(f"streaming query failed: {q.exception()}")
             if not q.isActive:
-                raise RuntimeError("streaming query stopped before its first micro-batch")
+                raise RuntimeError(f"streaming query stopped before micro-batch {count}")
             time.sleep(0.1)
