@@ -12,14 +12,14 @@ import pytest
 
 from tickstream.llm.byte_repeats import drop_repeated_bytes, suffix_array
 from tickstream.llm.components import components
-from tickstream.llm.decontaminate import drop_contaminated, quoted_items
+from tickstream.llm.decontaminate import CELLS, ItemIndex, drop_contaminated, quoted_items
 from tickstream.llm.language import identify_language, train_language_model
 from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.near_dedup import aligned, drop_near_duplicates, near_duplicate_groups
 from tickstream.llm.packing import ChunkEncoder, pack_documents, plan_sequences
 from tickstream.llm.quality import score_quality, train_quality_model
 from tickstream.llm.url_filter import judge_urls
-from tickstream.llm.vector_links import link_vectors
+from tickstream.llm.vector_links import CoverTree, link_vectors
 from tickstream.llm.word_repeats import drop_repeated_passages
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -114,6 +114,17 @@ def test_a_repeat_that_stands_twice_in_a_document_goes_twice(spark, most_variant
         assert got[2] >= 2 * len(notice)
 
 
+def test_repeats_with_repeated_ids(spark):
+    dice = random.Random(4)
+    passage, long, short = (" ".join(str(dice.randrange(10**6)) for _ in range(n)) for n in (80, 300, 5))
+    docs = [(1, f"{long} {passage}"), (1, short), (1, short), (2, f"{short} {passage}"), (2, passage), (None, passage), (3, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    words = Counter((r["doc_id"], r["n_words"], r["n_removed"]) for r in drop_repeated_passages(frame).collect())
+    assert words == {(1, 380, 0): 1, (1, 5, 0): 2, (2, 85, 80): 1, (2, 80, 80): 1, (None, 80, 0): 1, (3, 0, 0): 1}
+    found = Counter((r["doc_id"], r["n_removed"] > 0) for r in drop_repeated_bytes(frame).collect())
+    assert found == {(1, False): 3, (2, True): 2, (None, False): 1, (3, False): 1}
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_common_lines_match_brute_force(spark, keep_first):
     dice = random.Random(3)
@@ -247,6 +258,47 @@ def test_quotations_cut_at_the_front_are_found_at_the_start_of_a_text(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k in range(90)}
 
 
+def edited_by_hand(item, words):
+    """Fewest word edits between ``item`` and any run of ``words``."""
+    row = [0] * (len(words) + 1)
+    for word in item:
+        new = [row[0] + 1]
+        for k, other in enumerate(words):
+            new.append(min(row[k] + (word != other), row[k + 1] + 1, new[k] + 1))
+        row = new
+    return min(row)
+
+
+@pytest.mark.parametrize("block_bytes", [4 << 20, 2_000])
+def test_quotations_match_the_edit_distance_of_every_pair(spark, block_bytes):
+    dice = random.Random(12)
+    items = [[f"w{dice.randrange(400)}" for _ in range(n)] for n in (5, 12, 20, 20, 60, 700)]
+    docs = []
+    for k in range(60):
+        words = list(items[k % len(items)])
+        for _ in range(dice.randint(0, len(words) // 4)):
+            at = dice.randrange(len(words))
+            words[at : at + dice.randint(0, 1)] = [f"w{dice.randrange(400)}"] * dice.randint(0, 1)
+        docs.append([f"x{dice.randrange(99)}" for _ in range(dice.randint(0, 9))] + words)
+    expected = {}
+    for d, words in enumerate(docs):
+        for i, item in enumerate(items):
+            edits = edited_by_hand(item, words)
+            if edits <= int(0.2 * len(item) + 1e-9):
+                expected[d, i] = edits
+    frame = spark.createDataFrame([(d, " ".join(words)) for d, words in enumerate(docs)] + [(99, None), (98, "")], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] + [(9, None), (8, "!")], "item_id long, text string")
+    found = quoted_items(frame, bench, block_bytes=block_bytes).collect()
+    assert {(r["doc_id"], r["item_id"]): r["edits"] for r in found} == expected and len(found) == len(expected)
+
+
+def test_one_long_item_takes_little_memory():
+    texts = [" ".join(f"w{k}x{n}" for n in range(20)) for k in range(500)] + [" ".join(f"v{n}" for n in range(3000))]
+    index = ItemIndex(list(range(len(texts))), texts)
+    assert sum(v.nbytes for v in (index.samples, index.words)) < 3 << 20
+    assert all(len(part) * 2 * index.sizes[part].max() <= CELLS for part in index.parts(np.arange(len(texts))))
+
+
 def test_vectors_link_exactly(spark):
     dice = np.random.default_rng(6)
     centres = dice.normal(size=(5, 12))
@@ -267,6 +319,31 @@ def test_vectors_link_exactly(spark):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
 
 
+def clustered_vectors(clusters: int, each: int) -> np.ndarray:
+    dice = np.random.default_rng(8)
+    rows = np.repeat(dice.normal(size=(clusters, 32)), each, axis=0) + dice.normal(size=(clusters * each, 32)) * 0.15
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def test_tree_leaves_few_comparisons_between_many_clusters():
+    rows = clustered_vectors(300, 12)
+    tree = CoverTree.over(rows[::2]).cut(rows[1::2], 0.45, 1_000_000)
+    assert len(tree.levels[-1]) >= 300
+    assert tree.work(rows, 0.45, 1_000_000) < 1_000_000**2 / 100
+    # Vectors that all lie far apart can't be told apart by any bound.
+    spread = clustered_vectors(2000, 1)
+    assert len(CoverTree.over(spread[::2]).cut(spread[1::2], 0.45, 1_000_000).levels) == 1
+
+
+def test_links_between_many_clusters_are_exact(spark):
+    rows = clustered_vectors(200, 6)
+    near = rows @ rows.T >= 0.97
+    np.fill_diagonal(near, False)
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in link_vectors(vectors, cosine=0.97).collect()}
+    assert got == dict(enumerate(near.sum(1).tolist()))
+
+
 def test_chunks_encode_like_whole_texts():
     encoder = ChunkEncoder(TOKENIZER)
     texts = ["a  b", "  x", "x ", " hi  there 　 x  y", "'s don't 've  'll", "a\n b \n\nc", "<|endoftext|> a", None, "", "日本 語  y  \t z", "a ​ b", "q Ġx"]

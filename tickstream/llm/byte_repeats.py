@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm.repeats import covered, repeated_windows
+from tickstream.llm.repeats import covered, numbered, repeated_windows
 from tickstream.llm.textarrays import every_window, running, slices, utf8
 from tickstream.sources.tables import read_table
 
@@ -134,10 +134,10 @@ def drop_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row: ``kept`` is the text's UTF-8 bytes
     without those covered by a string of ``size`` bytes that also starts in a document with a
     smaller id. Strings are judged on the input. A null text counts as empty; a row with a
-    null id stays whole."""
-    found = repeated_windows(docs, ByteCutter(size), id_col=id_col, text_col=text_col, **options).withColumnRenamed("doc_id", "found_id")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    joined = rows.join(found, F.col("doc_id") == F.col("found_id"), "left").select("doc_id", "text", "starts", "lengths")
+    null id stays whole. Rows that share an id are ordered as in ``numbered``."""
+    rows = numbered(docs, id_col, text_col)
+    found = repeated_windows(rows, ByteCutter(size), id_col="number", **options).withColumnRenamed("doc_id", "found")
+    joined = rows.join(found, F.col("number") == F.col("found"), "left").select("doc_id", "text", "starts", "lengths")
     return joined.mapInArrow(drop_bytes(size), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm.frames import free_name
+from tickstream.llm.frames import free_name, written
 from tickstream.llm.textarrays import Words, every_window, mix, owners, ranges, running, slices
 from tickstream.sources.tables import read_table
 
@@ -35,7 +35,8 @@ SAMPLED_PLACES = 2
 BLOCK_BYTES = 4 << 20
 # All ASCII characters but letters and digits part words.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-EMBED_AT_ONCE = 20_000
+# Cells of the largest table of embeddings that a task holds, 16 MB.
+CELLS = 1 << 21
 
 
 def embed(words: np.ndarray, starts: np.ndarray, lows: np.ndarray, highs: np.ndarray, steps: int, walk: int) -> np.ndarray:
@@ -75,10 +76,33 @@ class ItemIndex:
             known = np.zeros(1 << 20, bool)
             known[hashes >> np.uint64(44)] = True
             self.pieces[size] = known, hashes[order], item[order], offset[order]
-        self.steps = 3 * int(self.sizes.max(initial=1))
-        self.embedded = [
-            embed(self.words, self.bounds[:-1], self.bounds[:-1], self.bounds[1:], self.steps, walk) for walk in range(WALKS)
-        ]
+        every = np.arange(len(self.sizes))
+        self.samples = np.zeros((WALKS, len(every), SAMPLES_PER_WALK, SAMPLED_PLACES), np.uint64)
+        for walk in range(WALKS):
+            for part in self.parts(every):
+                low, high = self.bounds[part], self.bounds[part + 1]
+                self.samples[walk, part] = self.sampled(self.words, low, low, high, part, walk)
+
+    def parts(self, items: np.ndarray) -> Iterator[np.ndarray]:
+        """Places in ``items``, those of about the same size together, so that one long item
+        takes no more memory than its own embedding."""
+        order = np.argsort(self.sizes[items], kind="stable")
+        start = 0
+        while start < len(order):
+            stop = min(len(order), start + CELLS)
+            while stop > start + 1 and (stop - start) * 2 * self.sizes[items[order[stop - 1]]] > CELLS:
+                stop = start + (stop - start) // 2
+            yield order[start:stop]
+            start = stop
+
+    def sampled(self, words: np.ndarray, starts: np.ndarray, lows: np.ndarray, highs: np.ndarray, items: np.ndarray, walk: int) -> np.ndarray:
+        """The sampled places of each sequence's embedding, for comparison with its item."""
+        # The walk spends about two steps on a word, so the samples stay within the item.
+        steps = 2 * self.sizes[items]
+        rows = embed(words, starts, lows, highs, int(steps.max(initial=1)), walk)
+        dice = np.random.default_rng(1000 + walk).random(SAMPLES_PER_WALK * SAMPLED_PLACES)
+        places = (dice * steps[:, None]).astype(np.int64)
+        return np.take_along_axis(rows, places, 1).reshape(-1, SAMPLES_PER_WALK, SAMPLED_PLACES)
 
     def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, window start and item of every window that holds one of the item's pieces."""
@@ -100,14 +124,11 @@ class ItemIndex:
         hit = np.zeros(len(start), bool)
         for walk in range(WALKS):
             open_ = np.flatnonzero(~hit)
-            for part in np.array_split(open_, math.ceil(len(open_) / EMBED_AT_ONCE) or 1):
-                rows = embed(words.hashes, start[part], words.bounds[text[part]], words.bounds[text[part] + 1], self.steps, walk)
-                same = rows == self.embedded[walk][item[part]]
-                dice = np.random.default_rng(1000 + walk).random((SAMPLES_PER_WALK, SAMPLED_PLACES))
-                for sample in dice:
-                    # The walk spends about two steps on a word, so the sample stays within the item.
-                    places = (sample * (2 * self.sizes[item[part]])[:, None]).astype(np.int64)
-                    hit[part] |= np.take_along_axis(same, places, 1).all(1)
+            for part in self.parts(item[open_]):
+                part = open_[part]
+                low, high = words.bounds[text[part]], words.bounds[text[part] + 1]
+                found = self.sampled(words.hashes, start[part], low, high, item[part], walk)
+                hit[part] = (found == self.samples[walk, item[part]]).all(2).any(1)
         return hit
 
 
@@ -149,22 +170,24 @@ def find_items(index: ItemIndex):
 
 
 def quoted_items(
-    docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", similarity: float = SIMILARITY
+    docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", similarity: float = SIMILARITY, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """(doc_id, item_id, edits) for every document that quotes an item with at most
     ``1 - similarity`` word edits per word of the item; ``edits`` is the fewest found.
 
     Case and punctuation don't count. Items without a word match nothing, nor do null texts.
-    Items may be any number: they are taken in blocks of bounded size, each against all texts.
+    Items may be any number: they are taken in blocks of bounded size, each against all texts,
+    and a block's results are written before the next one is read.
     """
     items = items.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where("text is not null")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BLOCK_BYTES)
+    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     found = []
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = ItemIndex([r["item_id"] for r in mine], [r["text"] for r in mine], similarity)
-        found.append(rows.mapInArrow(find_items(index), "doc_id long, item_id long, edits int"))
+        quoted = rows.mapInArrow(find_items(index), "doc_id long, item_id long, edits int")
+        found.append(written(quoted, "quoted-items") if blocks > 1 else quoted)
     return reduce(DataFrame.unionByName, found)
 
 

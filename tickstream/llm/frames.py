@@ -44,3 +44,10 @@ def count_for(rows: int, per_partition: int, least: int = 1) -> int:
 def text_key(text: str):
     """Tells apart rows that share a document id but not their text."""
     return F.xxhash64(F.col(text))
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """Bytes of the tables that ``df`` reads, by Spark's own statistics; 0 where it has none."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(k).stats().sizeInBytes()) for k in range(leaves.size())]
+    return sum(size for size in sizes if size < 1 << 60)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.frames import partitions, written
+from tickstream.llm.frames import partitions, stored_bytes, text_key, written
 from tickstream.llm.textarrays import BASES, ranges, running, slices, window_hashes
 
 REQUESTS = "bucket int, prints binary, wholes binary, docs binary, starts binary, lengths binary"
@@ -37,6 +37,8 @@ MOST_VARIANTS = 1_000
 # A document's runs travel in one row for each bucket. With this many buckets at least, the
 # rows grow with the corpus and not with the partition count.
 LEAST_BUCKETS = 64
+# A bucket is held in memory, so their number follows the stored size of the corpus.
+BUCKET_BYTES = 32 << 20
 
 
 class Cutter(Protocol):
@@ -232,7 +234,7 @@ def repeated_windows(docs: DataFrame, cutter: Cutter, *, id_col: str = "doc_id",
 
     Rows with a null id or text take no part; ids are taken to be unique.
     """
-    buckets = partitions(docs.sparkSession, LEAST_BUCKETS)
+    buckets = max(partitions(docs.sparkSession, LEAST_BUCKETS), stored_bytes(docs) // BUCKET_BYTES)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
     asked = rows.mapInArrow(request(cutter, buckets), REQUESTS)
     settled = written(asked.groupBy("bucket").applyInArrow(settle_bucket(most_variants), SETTLED), "runs")
@@ -249,6 +251,21 @@ def repeated_windows(docs: DataFrame, cutter: Cutter, *, id_col: str = "doc_id",
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("starts", "lengths")).alias("runs")).select("doc_id", "runs.starts", "runs.lengths")
 
 
+def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, text, number) for every row: documents are looked at by rising number.
+
+    That is the id where ids are unique. Otherwise rows that share an id but not their text are
+    documents of their own, in the order of a hash of their texts; repeated rows are one document.
+    """
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    if rows.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows.withColumn("number", F.col("doc_id"))
+    own = rows.withColumn("version", text_key("text"))
+    order = own.where("doc_id is not null").select("doc_id", "version").distinct().orderBy("doc_id", "version")
+    order = written(order.withColumn("number", F.monotonically_increasing_id()), "document-order")
+    return own.join(order, ["doc_id", "version"], "left").select("doc_id", "text", "number")
+
+
 def covered(size: int, bounds: np.ndarray, starts: pa.Array, lengths: pa.Array) -> np.ndarray:
     """Which symbols lie in a repeated window; the lists are as in ``repeated_windows``."""
     change = np.zeros(int(bounds[-1]) + 1, np.int64)

@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.llm.frames import written
 from tickstream.sources.tables import read_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -96,7 +97,8 @@ def judge_urls(
     ordered = sorted(rules, key=lambda rule: -len(rule.text))
     urls = urls.withColumn("rule", F.coalesce(F.lit(None).cast("string"), *(F.when(r.fits(host, path), r.text) for r in ordered)))
     decided = F.coalesce(F.lit(None).cast("string"), *(F.when(F.col("rule") == r.text, r.verdict) for r in ordered))
-    urls = urls.withColumn("decided", decided).withColumn("suffix", F.substring_index("host", ".", -1))
+    # Training passes over the URLs several times, so they are kept apart from the rest of the pages.
+    urls = written(urls.withColumn("decided", decided).withColumn("suffix", F.substring_index("host", ".", -1)), "urls")
 
     labelled = urls.where("decided is not null")
     suffixes = labelled.groupBy("suffix").agg(
@@ -110,12 +112,12 @@ def judge_urls(
         F.log1p(F.coalesce("suffix_urls", F.lit(0))).alias("suffix_seen"),
         F.coalesce("suffix_blocked", F.lit(0.5)).alias("suffix_blocked"),
     )
-    sample = rows.where("decided is not null").orderBy(F.xxhash64("url")).limit(max_labelled)
-    sample = sample.withColumn("label", (F.col("decided") == BLOCK).cast("double"))
     verdicts = [r[0] for r in labelled.select("decided").distinct().collect()]
     if len(verdicts) < 2:
         other = F.lit(verdicts[0] if verdicts else ALLOW)
         return rows.select(id_col, "host", "path", "rule", F.coalesce("decided", other).alias("verdict"))
+    sample = rows.where("decided is not null").orderBy(F.xxhash64("url")).limit(max_labelled)
+    sample = written(sample.withColumn("label", (F.col("decided") == BLOCK).cast("double")), "labelled-urls")
     vectors = VectorAssembler(inputCols=[*features, "suffix_seen", "suffix_blocked"], outputCol="features")
     trees = GBTClassifier(maxIter=15, maxDepth=4, maxBins=32, seed=seed).fit(vectors.transform(sample).select("features", "label"))
     judged = trees.transform(vectors.transform(rows))

@@ -6,14 +6,19 @@ traversal walks pairs of nodes from the root down and drops a pair when the dist
 centres exceeds both covering radii and the threshold distance together. What it can't drop is
 compared vector by vector in double precision.
 
-The tree is built from a bounded sample; covering radii are measured on all vectors, so the
-bounds hold for all. Nodes are cut into blocks of bounded size and each pair of blocks is one
-group of work: a crowded node becomes many groups, never a large one. Equal vectors are compared
-once. A group returns link counts and a spanning forest of its links, not the links themselves.
+The tree is built from a sample that grows with the square root of the input; covering radii
+are measured on all vectors, so the bounds hold for all. It ends at the level that leaves the
+fewest comparisons. Where vectors lie in clusters, that is about one leaf for each cluster. Where
+all of them lie about equally far apart, no bound can tell pairs apart, and that is the root.
+
+Nodes are cut into blocks of bounded size and each pair of blocks is one group of work: a crowded
+node becomes many groups, never a large one. Equal vectors are compared once. A group returns link
+counts and a spanning forest of its links, not the links themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +31,14 @@ from tickstream.llm.frames import written
 from tickstream.sources.tables import read_table
 
 COSINE = 0.9
-SAMPLE = 4_096
-MAX_NODES = 128
-BLOCK = 4_096
+LEAST_SAMPLE, MOST_SAMPLE = 4_096, 16_384
+FINEST_RADIUS = 0.05
+BLOCK = 8_192
+# Sending a vector to another task costs about as much as this many comparisons.
+SENDING = 500
 ROWS_AT_ONCE = 512
+# The radius of a leaf without vectors, far below any distance.
+EMPTY = -9.0
 
 
 def unit_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,23 +63,47 @@ def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 class CoverTree:
     """Levels of centres; ``parents[k]`` holds, for each centre of level k + 1, its centre in
-    level k. The levels end before they would hold more than ``max_nodes`` centres."""
-
-    def __init__(self, sample: np.ndarray, max_nodes: int = MAX_NODES):
-        self.levels, self.parents = [sample[:1]], []
-        radius = 1.0
-        while len(sample):
-            centres = list(range(len(self.levels[-1])))
-            points = np.concatenate([self.levels[-1], sample])
-            free = distances(points, points[centres]).min(1) > radius
-            while free.any() and len(centres) <= max_nodes:
+    level k."""
+
+    def __init__(self, levels: list[np.ndarray], parents: list[np.ndarray]):
+        self.levels, self.parents = levels, parents
+
+    @classmethod
+    def over(cls, sample: np.ndarray) -> CoverTree:
+        """All levels from the root down to the finest radius, or to the last one in which a
+        centre still stands for two vectors or more on average."""
+        levels, parents, radius = [sample[:1]], [], 1.0
+        while radius >= FINEST_RADIUS:
+            points = np.concatenate([levels[-1], sample])
+            centres = list(range(len(levels[-1])))
+            free = distances(points, levels[-1]).min(1) > radius
+            while free.any() and len(centres) <= len(sample) // 2:
                 centres.append(int(free.argmax()))
                 free &= distances(points, points[centres[-1:]])[:, 0] > radius
-            if len(centres) > max_nodes or radius < 0.05:
+            if free.any():
                 break
-            self.parents.append(distances(points[centres], self.levels[-1]).argmin(1))
-            self.levels.append(points[centres])
+            parents.append(distances(points[centres], levels[-1]).argmin(1))
+            levels.append(points[centres])
             radius /= 2
+        return cls(levels, parents)
+
+    def work(self, rows: np.ndarray, reach: float, total: int) -> float:
+        """About how many comparisons it costs to find all pairs within ``reach`` among ``total``
+        vectors like ``rows``: with the leaves, within the pairs of leaves that may hold such a
+        pair, and for sending every vector to each of those."""
+        leaf, apart = self.leaves(rows)
+        count, scale = len(self.levels[-1]), total / len(rows)
+        sizes, radii = np.bincount(leaf, minlength=count) * scale, np.full(count, EMPTY)
+        np.maximum.at(radii, leaf, apart)
+        i, j = np.array(self.close_leaves(radii, reach), np.int64).reshape(-1, 2).T
+        blocks = np.ceil(sizes / BLOCK)
+        sent = sizes[i] * blocks[j] + np.where(i == j, 0, sizes[j] * blocks[i])
+        return total * count + float((sizes[i] * sizes[j]).sum()) + SENDING * float(sent.sum())
+
+    def cut(self, rows: np.ndarray, reach: float, total: int) -> CoverTree:
+        """The tree down to the level that takes the least work."""
+        trees = [CoverTree(self.levels[: k + 1], self.parents[:k]) for k in range(len(self.levels))]
+        return min(trees, key=lambda tree: tree.work(rows, reach, total))
 
     def leaves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest leaf of each row and the distance to it."""
@@ -160,10 +193,14 @@ def link_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
     distinct = written(
         rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors"
     )
-    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow().combine_chunks()
+    total = distinct.count()
+    size = min(MOST_SAMPLE, max(LEAST_SAMPLE, 8 * math.isqrt(total)))
+    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(size).select("embedding").toArrow().combine_chunks()
     if not sample.num_rows:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    tree = CoverTree(unit_rows(sample.column(0).chunk(0))[0])
+    points, reach = unit_rows(sample.column(0).chunk(0))[0], math.sqrt(2 - 2 * cosine)
+    # Only vectors that the tree was not built from show how far others lie from its leaves.
+    tree = CoverTree.over(points[::2]).cut(points[1::2], reach, total) if len(points) > 1 else CoverTree.over(points)
 
     def to_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,19 +210,17 @@ def link_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
 
     placed = distinct.mapInArrow(to_leaves, "embedding array<double>, vec_id long, copies long, leaf long, apart double")
     nodes = {r["leaf"]: r for r in placed.groupBy("leaf").agg(F.count("*").alias("n"), F.max("apart").alias("radius")).collect()}
-    radii = np.array([nodes[k]["radius"] if k in nodes else -9.0 for k in range(len(tree.levels[-1]))])
+    radii = np.array([nodes[k]["radius"] if k in nodes else EMPTY for k in range(len(tree.levels[-1]))])
     blocks = {k: -(-r["n"] // BLOCK) for k, r in nodes.items()}
-    pairs = [(i, j, blocks[i], blocks[j]) for i, j in tree.close_leaves(radii, float(np.sqrt(2 - 2 * cosine))) if i in blocks and j in blocks]
-    # At most MAX_NODES squared rows.
-    work = F.broadcast(spark.createDataFrame(pairs, "i long, j long, i_blocks int, j_blocks int"))
-
-    block = F.pmod(F.xxhash64("vec_id"), F.when(F.col("leaf") == F.col("i"), F.col("i_blocks")).otherwise(F.col("j_blocks"))).cast("int")
-    near = placed.drop("apart").join(work, (F.col("leaf") == F.col("i")) | (F.col("leaf") == F.col("j"))).withColumn("own", block)
-    # Within a node, a block meets itself and the others once; between nodes, every block of the other.
-    same = F.col("i") == F.col("j")
-    partners = F.when(F.col("leaf") == F.col("i"), F.col("j_blocks")).otherwise(F.col("i_blocks"))
-    near = near.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-    first = F.when(same, F.col("own") <= F.col("other")).otherwise(F.col("leaf") == F.col("i"))
+    pairs = [(i, j) for i, j in tree.close_leaves(radii, reach) if i in blocks and j in blocks]
+    # For each leaf its pairs, with the blocks of both; the sample bounds the number of leaves.
+    work = [(i, i, j, blocks[i], blocks[j], 0) for i, j in pairs] + [(j, i, j, blocks[j], blocks[i], 1) for i, j in pairs if i != j]
+    work = spark.createDataFrame(work, "leaf long, i long, j long, own_blocks int, other_blocks int, of_pair int")
+
+    near = placed.drop("apart").join(work, "leaf").withColumn("own", F.pmod(F.xxhash64("vec_id"), "own_blocks").cast("int"))
+    # Within a leaf, a block meets itself and the others once; between leaves, every block of the other.
+    near = near.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+    first = F.when(F.col("i") == F.col("j"), F.col("own") <= F.col("other")).otherwise(F.col("of_pair") == 0)
     near = near.select(
         "i", "j",
         F.when(first, F.col("own")).otherwise(F.col("other")).alias("p"),

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm.repeats import covered, repeated_windows
+from tickstream.llm.repeats import covered, numbered, repeated_windows
 from tickstream.llm.textarrays import BASES, Words, mix, owners, running, slices, window_hashes
 from tickstream.sources.tables import read_table
 
@@ -99,10 +99,10 @@ def drop_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     """(doc_id, n_words, n_removed, kept) for every row: ``kept`` has the text's words, joined by
     single spaces, without those covered by ``size`` words that also stand in a row in a document
     with a smaller id. Passages are judged on the input. A null text has no words; a row with a
-    null id stays whole. ``size`` is three words at least."""
-    found = repeated_windows(docs, WordCutter(size), id_col=id_col, text_col=text_col, **options).withColumnRenamed("doc_id", "found_id")
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    joined = rows.join(found, F.col("doc_id") == F.col("found_id"), "left").select("doc_id", "text", "starts", "lengths")
+    null id stays whole. Rows that share an id are ordered as in ``numbered``. ``size`` is three words at least."""
+    rows = numbered(docs, id_col, text_col)
+    found = repeated_windows(rows, WordCutter(size), id_col="number", **options).withColumnRenamed("doc_id", "found")
+    joined = rows.join(found, F.col("number") == F.col("found"), "left").select("doc_id", "text", "starts", "lengths")
     return joined.mapInArrow(drop_words(size), "doc_id long, n_words long, n_removed long, kept string")
 
 
