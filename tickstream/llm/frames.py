@@ -26,9 +26,14 @@ def with_columns(df: DataFrame, **types: DataType) -> StructType:
 
 def written(df: DataFrame, step: str) -> DataFrame:
     """``df`` written as Parquet to a new folder in the shared checkpoint folder and read
-    back: later steps reuse it, and a lost executor costs no more than its running tasks."""
+    back: later steps reuse it, and a lost executor costs no more than its running tasks.
+
+    Spark deletes the shuffle files of a finished step once the driver has collected the objects
+    that stand for them. That may take long on a quiet driver, so it is asked to do so now, before
+    the next step fills the disks further."""
     path = job_workspace(df.sparkSession, step)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
