@@ -86,16 +86,17 @@ def running(values: np.ndarray, base: int = BASES[0]) -> np.ndarray:
 def window_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASES[0]) -> np.ndarray:
     """Hash of each window [start, end) of the values behind ``sums``."""
     inverse = powers(pow(base, -1, 1 << 64), len(sums))
-    lengths = np.asarray(ends) - starts
-    if lengths.max(initial=0) <= BLOCK:
-        return mix((sums[ends] - sums[starts]) * inverse[starts])
-    blocks = np.maximum(1, -(-lengths // BLOCK))
-    first = ranges(np.zeros(len(blocks), np.int64), blocks) * BLOCK + np.repeat(starts, blocks)
-    last = np.minimum(first + BLOCK, np.repeat(ends, blocks))
-    hashes = mix((sums[last] - sums[first]) * inverse[first])
-    after = np.cumsum(blocks)
-    whole = window_hashes(running(hashes, base), after - blocks, after, base)
-    return np.where(blocks > 1, whole, hashes[after - blocks])
+    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    long = np.flatnonzero(ends - starts > BLOCK)
+    if len(long):
+        starts, ends = starts[long], ends[long]
+        blocks = -(-(ends - starts) // BLOCK)
+        first = ranges(np.zeros(len(blocks), np.int64), blocks) * BLOCK + np.repeat(starts, blocks)
+        last = np.minimum(first + BLOCK, np.repeat(ends, blocks))
+        after = np.cumsum(blocks)
+        parts = running(mix((sums[last] - sums[first]) * inverse[first]), base)
+        hashes[long] = window_hashes(parts, after - blocks, after, base)
+    return hashes
 
 
 def every_window(sums: np.ndarray, size: int, base: int = BASES[0]) -> np.ndarray:
