@@ -7,8 +7,8 @@ sequences get equal symbols except near their ends. Equal neighbours are never a
 one word stays apart, since a window may see only a part of it.
 
 After the last round a border between two symbols depends on a few words on either side. Every
-window therefore holds a border that all its copies share, and the words around it name the
-place where the copies meet.
+window therefore holds borders that all its copies share. It is sent to the one whose surrounding
+words have the smallest hash, which names the place where the copies meet.
 """
 
 from __future__ import annotations
@@ -59,13 +59,23 @@ class WordCutter:
         borders = recompress(symbols, bounds, rounds)
         text = np.searchsorted(bounds, borders, side="right") - 1
         low, high = bounds[text], bounds[text + 1]
-        # A window belongs to the first border at least ``around`` words after its start.
-        before = np.where(borders > low, np.append(0, borders[:-1])[: len(borders)], borders)
-        first = np.maximum(before - around + 1, low)
+        whole = (borders - around >= low) & (borders + around <= high)
+        borders, low, high = borders[whole], low[whole], high[whole]
+        prints = window_hashes(running(symbols), borders - around, borders + around)
+        # A window belongs to the border with the smallest print among those whose surroundings it
+        # holds, the leftmost of equal ones. So a border's windows end where a better one comes in.
+        first = np.maximum(borders + around - self.size, low)
         last = np.minimum(borders - around, high - self.size)
+        for step in range(1, self.size - 2 * around + 1):
+            left, right = borders[:-step], borders[step:]
+            near = right - left <= self.size - 2 * around
+            if not near.any():
+                break
+            left_wins = prints[:-step] <= prints[step:]
+            first[step:] = np.where(near & left_wins, np.maximum(first[step:], left - around + 1), first[step:])
+            last[:-step] = np.where(near & ~left_wins, np.minimum(last[:-step], right + around - self.size - 1), last[:-step])
         some = first <= last
-        borders, first, last = borders[some], first[some], last[some]
-        prints = window_hashes(running(symbols), borders - around, borders - 2 * around + self.size)
+        first, last, prints = first[some], last[some], prints[some]
         return first, last - first + 1, prints
 
     def earliest(self, symbols: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
