@@ -6,10 +6,11 @@ import random
 
 import pytest
 
-from tickstream.operators.collection import collection_changes, document_versions, held_documents, merge_changes, token_ranges
+from tickstream.operators.collection import collection_changes, document_trades, document_versions, held_documents, merge_changes, token_ranges
+from tickstream.operators.summary import summarize
 from tickstream.plans import changes
 from tickstream.sources.schemas import CHANGE_EVENT_SCHEMA
-from tickstream.streaming.collection import ReplicaJob
+from tickstream.streaming.collection import CollectionSummary, ReplicaJob
 
 START = dt.datetime(2024, 3, 4, 9)
 FILLS = ("bourse", "fills")
@@ -126,3 +127,37 @@ def test_open_versions_are_the_documents_held(spark, data_root):
     events = [tuple(r) for r in spark.read.schema(CHANGE_EVENT_SCHEMA).parquet(f"{tables}/change_events.parquet").collect()]
     expected = replay([(*e[:2], tuple(e[2]), *e[3:]) for e in events])[1]
     assert {tuple(r) for r in versions.collect()} == expected
+
+
+def summary_of(held):
+    """Per stock: count, low, high, base, current price and time of the documents held."""
+    stocks = {}
+    for _, document, token, time, _ in held:
+        fields = json.loads(document)
+        if fields.get("stock") is not None:
+            stocks.setdefault(fields["stock"], []).append((time, token, fields["price"], fields["previousPrice"]))
+    return {(s, len(d), min(x[2] for x in d), max(x[2] for x in d), max(x[3] for x in d), max(d)[2], max(d)[0]) for s, d in stocks.items()}
+
+
+def test_live_summary_takes_back_what_is_edited_or_gone(spark, tmp_path):
+    dice = random.Random(8)
+
+    def invented(document):
+        stock = dice.choice(["ALFA", "BRVO", "CHAR", None])
+        return document and json.dumps({"stock": stock, "price": float(dice.randrange(99)), "previousPrice": float(dice.randrange(99))})
+
+    events = sorted({event[0]: (*event[:5], invented(event[5])) for event in made_up_events(8, drops=0.1)}.values())
+    summary = CollectionSummary(spark, str(tmp_path / "summary"))
+    folders = [str(tmp_path / name) for name in ("events", "replica", "checkpoint")]
+    job = ReplicaJob(*folders, compact_every=2, publishers=[summary])
+    for end in (100, 200, 201, 300):
+        frame(spark, events[max(0, end - 110) : end]).write.mode("append").parquet(job.events_dir)
+        job.run_available(spark)
+        assert {tuple(r) for r in summary.current().collect()} == summary_of(replay(events[:end])[0])
+
+
+def test_live_summary_of_the_whole_feed(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    held = changes.mirror_trade_collection(spark, tables)
+    expected = summarize(document_trades(held), time_col="wall_time", tie_break=("token",))
+    assert sorted(map(str, changes.live_collection_summary(spark, tables).collect())) == sorted(map(str, expected.collect()))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstream.operators.changes import TRADE_COLL, TRADE_DB, document_id, in_namespace
+from tickstream.operators.messages import parse_object, trade_fields
+from tickstream.operators.summary import summarize
 
 SETTING = ("insert", "update", "replace")
 CHANGING = ("update", "replace")
@@ -65,6 +67,27 @@ def held_documents(changes: DataFrame) -> DataFrame:
     return held.select("doc_id", "document", "token", "wall_time", stale.alias("stale"))
 
 
+def document_trades(documents: DataFrame) -> DataFrame:
+    """The held documents that have a stock, as typed trades."""
+    parsed = documents.withColumn("doc", parse_object(F.col("document")))
+    return parsed.select("doc_id", "token", "wall_time", *trade_fields(F.col("doc"))).where(F.col("stock").isNotNull())
+
+
+def corrected_summary(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Summary rows of the stocks whose documents differ between two states of the collection,
+    worked out anew from ``after``. A stock that has no document left gets a count of 0.
+
+    A low or high can't be taken back from a summary, so these stocks' documents are read again.
+    """
+    now = document_trades(after)
+    versions = document_trades(before).select("doc_id", "token", "stock").unionByName(now.select("doc_id", "token", "stock"))
+    # A version that is there both before and after comes twice.
+    differing = versions.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("n"), F.max("stock").alias("stock")).where("n = 1")
+    stocks = differing.select("stock").distinct()
+    rows = summarize(now.join(stocks, "stock", "left_semi"), time_col="wall_time", tie_break=("token",))
+    return stocks.join(rows, "stock", "left").fillna(0, ["total_transactions"])
+
+
 def token_ranges(events: DataFrame, db: str = TRADE_DB, coll: str = TRADE_COLL) -> DataFrame:
     """The namespace's versions, deletes and drops, each with its token range: ranges are
     partitions of about equal size that follow each other in token order.

@@ -15,9 +15,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickstream.functions import iso_micros_text, object_id, parse_local_time, parse_number, string_value, text_value, utc_wall_clock
 from tickstream.sources.landing import ACCEPTED_LINE, OUTCOME, RECEIVED_DATE, REJECTED_LINE, STAMPS
+from tickstream.sources.schemas import TRADE_DOCUMENT_FIELDS
 
 # The trade topic: <prefix>.<database>.<collection> of the captured trade collection.
 TRADE_TOPIC = "tradecap.bourse.fills"
@@ -159,6 +161,33 @@ def decoded_trades(messages: DataFrame, topic: str = TRADE_TOPIC) -> DataFrame:
     )
 
 
+def json_kind(value: Column) -> Column:
+    """string, number, boolean, object, array or null: the JSON type of a variant."""
+    name = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | (name == "VOID"), "null")
+        .when(name.isin("STRING", "BOOLEAN"), F.lower(name))
+        .when(name.startswith("OBJECT"), "object")
+        .when(name.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
+
+
+def field_report(decoded: DataFrame) -> DataFrame:
+    """Per top-level field and kind of value in decoded documents: the number of documents, the
+    times of the first and last one, and whether the declared schema expects that kind."""
+    objects = [f.name for f in TRADE_DOCUMENT_FIELDS if isinstance(f.dataType, StructType)]
+    texts = [f.name for f in TRADE_DOCUMENT_FIELDS if f.name not in objects] + [RECEIVED_TIME]
+    field, kind = F.col("field"), F.col("kind")
+    expected = (field.isin(objects) & kind.isin("object", "null")) | (field.isin(texts) & kind.isin("string", "null"))
+    entries = decoded.select("timestamp", F.explode("doc").alias("field", "value"))
+    return (
+        entries.groupBy("field", json_kind(F.col("value")).alias("kind"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+        .select("field", "kind", expected.alias("expected"), "messages", "first_time", "last_time")
+    )
+
+
 def document_text(doc: Column, text: Column) -> Column:
     """A document map as JSON text. Where ``text``, which it was parsed from, holds a whole number
     too long for a variant, such values keep their own digits."""

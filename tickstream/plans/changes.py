@@ -33,7 +33,7 @@ from tickstream.sources.snapshot import SnapshotStore
 from tickstream.sources.tables import read_change_events
 from tickstream.sources.topics import MessageTable
 from tickstream.streaming.capture import CaptureJob
-from tickstream.streaming.collection import ReplicaJob
+from tickstream.streaming.collection import CollectionSummary, ReplicaJob
 from tickstream.streaming.landing import LandingJob
 from tickstream.streaming.replay import replay_groups
 from tickstream.streaming.summary import CHANGE_TIE_BREAK, SummaryJob
@@ -209,6 +209,18 @@ def mirror_trade_collection(spark: SparkSession, tables_dir: str, slices: int =
     return replica.documents(spark)
 
 
+@job
+def live_collection_summary(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
+    """The per-stock summary over the trades that the collection holds now: an edit replaces a
+    trade's old price, and a deleted trade no longer counts."""
+    ws, events_dir, _ = _capture_parts(spark, "live-summary")
+    summary = CollectionSummary(spark, f"{ws}/summary")
+    replica = ReplicaJob(events_dir, f"{ws}/replica", f"{ws}/checkpoints/replica", publishers=[summary])
+    parts = time_slices(read_change_events(spark, tables_dir), slices, order_col="token")
+    replay_groups(parts, _publish_events(events_dir), lambda: replica.run_available(spark))
+    return summary.current()
+
+
 @job
 def trade_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every trade document with the period in which it was valid."""

@@ -19,6 +19,7 @@ from tickstream.operators.messages import (
     TRADE_TOPIC,
     decode,
     decoded_trades,
+    field_report,
     landed_messages,
     on_topic,
     quarantined,
@@ -75,6 +76,13 @@ def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
+def document_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields and kinds of value the topic's trade documents carry, and which of them the
+    reader's schema does not expect."""
+    return field_report(decode(on_topic(read_topic_messages(spark, tables_dir))))
+
+
 @job
 def topic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition of the trade topic: messages, first and last offsets and times, and
