@@ -3,16 +3,19 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tickstream.llm.byte_repeats import drop_repeated_bytes, suffix_array
 from tickstream.llm.components import components
 from tickstream.llm.decontaminate import CELLS, ItemIndex, drop_contaminated, quoted_items
+from tickstream.llm.frames import written
 from tickstream.llm.language import identify_language, train_language_model
 from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.near_dedup import aligned, drop_near_duplicates, near_duplicate_groups
@@ -409,3 +412,14 @@ def test_empty_tables_give_empty_results(spark):
         link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_shuffle_files_behind_a_written_table_are_freed(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = blocks.getAllFiles().size()
+    table = written(spark.range(1000).repartition(7).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while blocks.getAllFiles().size() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert blocks.getAllFiles().size() <= before
+    assert table.count() == 10
