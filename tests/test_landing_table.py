@@ -8,6 +8,7 @@ from test_plans import plan_text
 
 from tickstream.operators.messages import landed_messages, landing_lines
 from tickstream.plans import topic
+from tickstream.session import apply_job_settings
 from tickstream.sources.landing import LandingTable
 from tickstream.sources.schemas import TOPIC_MESSAGE_SCHEMA
 from tickstream.sources.topics import MessageTable
@@ -128,3 +129,13 @@ def test_restored_times_are_instants(spark):
     rows = [(None, None, "ALFA", None, None, time, "f") for time in ("2024-03-04T09:15:00.000001", "junk", None)]
     out = restored_messages(spark.createDataFrame(rows, TRADE_RECORD_SCHEMA))
     assert [r[0] for r in out.select(F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS")).collect()] == ["2024-03-04 03:45:00.000001", None, None]
+
+
+def test_rows_go_to_their_day_without_a_sort(spark, tmp_path):
+    apply_job_settings(spark)
+    spark.sql(f"create table landed_lines (value string, day string) using text partitioned by (day) location '{tmp_path}/lines'")
+    try:
+        plan = spark.sql("explain insert into landed_lines select cast(id as string), cast(id % 9 as string) from range(100)").first()[0]
+    finally:
+        spark.sql("drop table landed_lines")
+    assert "Sort" not in plan
