@@ -139,3 +139,19 @@ def test_rows_go_to_their_day_without_a_sort(spark, tmp_path):
     finally:
         spark.sql("drop table landed_lines")
     assert "Sort" not in plan
+
+
+def test_resumed_landing_takes_many_files_in_few_batches(spark, tmp_path, monkeypatch):
+    made_up_messages(spark, range(1, 25)).repartition(12).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    batches, append = [], LandingTable.append
+
+    def counted(table, lines, batch_id, *rest):
+        batches.append(batch_id)
+        return append(table, lines, batch_id, *rest)
+
+    monkeypatch.setattr(LandingTable, "append", counted)
+    # Every slice of the topic is published in as many files as the table has.
+    monkeypatch.setattr(MessageTable, "publish", lambda table, rows: rows.repartition(12).write.mode("append").parquet(table.path))
+    landed = topic.resume_topic_landing(spark, str(tmp_path))
+    assert days_of(landed) == list(range(1, 25))
+    assert len(set(batches)) < 15

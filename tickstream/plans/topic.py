@@ -6,6 +6,7 @@ offset order, in as many slices as a job asks for, the way a producer appends to
 
 from __future__ import annotations
 
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,10 +122,10 @@ def offset_slices(messages: DataFrame, slices: int) -> list[DataFrame]:
     return [messages.where(piece == i) for i in range(slices)]
 
 
-def _landing_parts(spark: SparkSession, job: str, max_files_per_trigger: int | None = None, **options):
+def _landing_parts(spark: SparkSession, job: str, **options):
     """The working folder of one run, its message table and the job that lands it."""
     ws = job_workspace(spark, job)
-    topic = MessageTable(f"{ws}/topic", max_files_per_trigger=max_files_per_trigger)
+    topic = MessageTable(f"{ws}/topic")
     return ws, topic, LandingJob(topic, LandingTable(spark, f"{ws}/landing"), f"{ws}/checkpoints/landing", **options)
 
 
@@ -185,11 +186,13 @@ def _run_then_stop_midway(spark: SparkSession, job: LandingJob) -> None:
 def resume_topic_landing(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
     """Land the topic over several runs on one checkpoint: each run continues from the saved
     positions, one run is stopped mid-way, and the last run drains the rest."""
-    _, topic, landing = _landing_parts(spark, "resume-landing", max_files_per_trigger=1)
+    _, topic, landing = _landing_parts(spark, "resume-landing")
+    # Small batches let the stop fall between two of them; the other runs take all there is at once.
+    stopped = replace(landing, source=replace(topic, max_files_per_trigger=1))
     for i, part in enumerate(offset_slices(read_topic_messages(spark, tables_dir), slices)):
         topic.publish(part)
         if i == 1:
-            _run_then_stop_midway(spark, landing)
+            _run_then_stop_midway(spark, stopped)
         else:
             landing.run_available(spark)
     landing.run_available(spark)
