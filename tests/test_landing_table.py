@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from test_plans import plan_text
 
@@ -141,6 +142,20 @@ def test_rows_go_to_their_day_without_a_sort(spark, tmp_path):
     assert "Sort" not in plan
 
 
+def test_tasks_put_the_files_of_a_batch_in_place(spark, tmp_path, monkeypatch):
+    options, option = {}, DataFrameWriter.option
+
+    def recorded(writer, key, value):
+        options[key] = value
+        return option(writer, key, value)
+
+    monkeypatch.setattr(DataFrameWriter, "option", recorded)
+    table = LandingTable(spark, str(tmp_path / "landing"))
+    table.append(landing_lines(made_up_messages(spark, [4, 5]), TOPIC), 0, max_records_per_file=1)
+    assert options["mapreduce.fileoutputcommitter.algorithm.version"] == 2
+    assert days_of(table.read()) == [4, 5]
+
+
 def test_resumed_landing_takes_many_files_in_few_batches(spark, tmp_path, monkeypatch):
     made_up_messages(spark, range(1, 25)).repartition(12).write.parquet(f"{tmp_path}/topic_messages.parquet")
     batches, append = [], LandingTable.append

@@ -26,6 +26,7 @@ LANDING_DAY = "landing_day"
 STAMPS = "_landing"
 # Whether a message was landed or rejected, the outer partition of a landing table.
 OUTCOME = "outcome"
+COMMITTER_VERSION = "mapreduce.fileoutputcommitter.algorithm.version"
 ACCEPTED_LINE, REJECTED_LINE = "accepted", "rejected"
 REJECT_SCHEMA = "partition int, offset bigint, token string, reason string, raw string"
 
@@ -113,7 +114,9 @@ class LandingTable:
         if fs.exists(self.spark, target):
             return False
         staging = f"{self.batches_dir}/.{uuid.uuid4().hex}"
-        writer = self._kept(lines).write.partitionBy(OUTCOME, RECEIVED_DATE)
+        # Tasks put their own files in place, as nobody sees the folder before it is moved. Otherwise
+        # the driver moves all files one after another.
+        writer = self._kept(lines).write.partitionBy(OUTCOME, RECEIVED_DATE).option(COMMITTER_VERSION, 2)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
         writer.text(staging)
