@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from test_plans import plan_text
 
 from tickstream.operators.messages import landed_messages, landing_lines
+from tickstream.operators.trades import rejected_records
 from tickstream.plans import topic
 from tickstream.session import apply_job_settings
-from tickstream.sources.landing import LandingTable
-from tickstream.sources.schemas import TOPIC_MESSAGE_SCHEMA
+from tickstream.sources.landing import LandingTable, land_records, read_landing
+from tickstream.sources.schemas import TOPIC_MESSAGE_SCHEMA, TRADE_RECORD_SCHEMA
 from tickstream.sources.topics import MessageTable
 from tickstream.streaming.landing import LandingJob
 
@@ -170,3 +171,16 @@ def test_resumed_landing_takes_many_files_in_few_batches(spark, tmp_path, monkey
     landed = topic.resume_topic_landing(spark, str(tmp_path))
     assert days_of(landed) == list(range(1, 25))
     assert len(set(batches)) < 15
+
+
+def test_text_lines_read_alike_without_variants(spark, tmp_path):
+    # Made-up texts that look like other kinds of JSON, or need escapes.
+    texts = ["", " ", "1.50", "null", '{"stock":"X"}', 'a"b\\c\n\u00e9\U0001f600\x01', None]
+    rows = [(None if n == 2 else (t,), t, t, t, t, t, "landing/trades_20240304091500_c00.json") for n, t in enumerate(texts)]
+    land_records(spark.createDataFrame(rows, TRADE_RECORD_SCHEMA), str(tmp_path))
+    text, general = (read_landing(spark, str(tmp_path), text_only=t) for t in (True, False))
+    assert text.columns == general.columns
+    assert sorted(map(repr, text.collect())) == sorted(map(repr, general.collect()))
+    assert sorted(repr(r["stock"]) for r in text.collect()) == sorted(map(repr, texts))
+    plan = plan_text(rejected_records(text))
+    assert "variant" not in plan and "PushedFilters: [IsNull(stock)]" in plan

@@ -14,7 +14,8 @@ from tickstream.sources.landing import land_records
 from tickstream.sources.schemas import TRADE_RECORD_SCHEMA
 from tickstream.sources.snapshot import SnapshotStore
 from tickstream.sources.tables import read_trade_records
-from tickstream.streaming.summary import SummaryJob, state_per_batch
+from tickstream.streaming.replay import LandingReplay
+from tickstream.streaming.summary import AS_FILES_ARRIVE, SummaryJob, state_per_batch
 
 
 def job_for(spark, tmp_path):
@@ -119,3 +120,21 @@ def test_refreshes_take_what_arrived_since_the_last(spark, data_root):
     assert len(set(seen)) >= 2
     whole = summarize(accepted_trades(typed_trades(read_trade_records(spark, tables))))
     assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_replayed_days_are_batches_of_one_running_query(spark, tmp_path):
+    rows = [row for day in (4, 5, 6) for row in edge_record_rows({day, 12}, landed_file=f"landing/trades_2024030{day}091500_c00.json")]
+    replay = LandingReplay(spark, spark.createDataFrame(rows, TRADE_RECORD_SCHEMA), str(tmp_path))
+    job, store = job_for(spark, tmp_path)
+    started = []
+
+    def start():
+        started.extend(job.start(spark, AS_FILES_ARRIVE))
+        return started
+
+    assert replay.run(start) == ["2024-03-04", "2024-03-05", "2024-03-06"]
+    assert len(started) == 2  # the summary and the quarantine, each started once
+    assert not any(query.isActive for query in started)
+    assert store.committed_batch_ids() == [0, 1, 2]
+    assert [r[0] for r in store.history().orderBy("batch_id").select("total_transactions").collect()] == [1, 2, 1]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 3

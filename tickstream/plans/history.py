@@ -15,6 +15,7 @@ import threading
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators.board import to_board
 from tickstream.operators.summary import freshness, summarize
@@ -28,7 +29,7 @@ from tickstream.sources.versions import VersionedTable
 from tickstream.streaming.daily import DAILY_KEYS, DailySummaryJob, daily_schema
 from tickstream.streaming.publish import SummaryTopicPublisher, summary_from_messages
 from tickstream.streaming.replay import LandingReplay
-from tickstream.streaming.summary import SummaryJob, Trigger, await_batches, changed_rows, state_per_batch
+from tickstream.streaming.summary import AS_FILES_ARRIVE, SummaryJob, Trigger, await_batches, changed_rows, state_per_batch
 
 DEFAULT_AS_OF_BATCH = 9
 DEFAULT_RETENTION_CUTOFF = "2024-03-25"
@@ -53,10 +54,11 @@ class DayReplayRun:
             f"{self.ws}/checkpoints/summary",
             quarantine_dir=f"{self.ws}/quarantine",
             publishers=[self.messages] if self.messages else [],
+            text_only=True,
         )
 
     def run_days(self, days=None) -> list[str]:
-        return self.replay.run(lambda: self.job.run_available(self.spark), days)
+        return self.replay.run(lambda: self.job.start(self.spark, AS_FILES_ARRIVE), days)
 
 
 @job
@@ -80,6 +82,7 @@ def stream_summary_snapshot(
         f"{ws}/checkpoints/summary",
         quarantine_dir=f"{ws}/quarantine",
         max_files_per_trigger=max_files_per_trigger,
+        text_only=True,
     ).run_available(spark)
     return store.current()
 
@@ -226,18 +229,16 @@ def landing_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         finally:
             batch.unpersist()
 
-    def run() -> None:
-        q = (
-            read_landing_stream(spark, replay.landing_dir)
+    def start() -> list[StreamingQuery]:
+        writer = (
+            read_landing_stream(spark, replay.landing_dir, text_only=True)
             .writeStream.foreachBatch(write_both)
             .option("checkpointLocation", f"{ws}/checkpoints/scan")
-            .trigger(availableNow=True)
-            .start()
         )
-        q.awaitTermination()
+        return [AS_FILES_ARRIVE.apply(writer).start()]
 
-    replay.run(run, list(reversed(replay.days())))
-    return trades_out.read(trades_of(read_landing_stream(spark, replay.landing_dir)).schema)
+    replay.run(start, list(reversed(replay.days())))
+    return trades_out.read(trades_of(read_landing_stream(spark, replay.landing_dir, text_only=True)).schema)
 
 
 @job
@@ -252,7 +253,7 @@ def rebuild_summary_from_landing(
     land_records(read_trade_records(spark, tables_dir), landing)
     # The snapshot in service, which the rebuilt one replaces.
     published = VersionedTable(spark, f"{ws}/published_snapshot")
-    version = published.commit(summarize(accepted_trades(typed_trades(read_landing(spark, landing))))) + 1
+    version = published.commit(summarize(accepted_trades(typed_trades(read_landing(spark, landing, text_only=True))))) + 1
     store = SnapshotStore(spark, f"{ws}/summary/v{version}/snapshot")
     SummaryJob(
         landing,
@@ -260,6 +261,7 @@ def rebuild_summary_from_landing(
         f"{ws}/summary/v{version}/checkpoint",
         quarantine_dir=f"{ws}/quarantine",
         max_files_per_trigger=max_files_per_trigger,
+        text_only=True,
     ).run_available(spark)
     published.commit(store.current())
     return published.read()
@@ -286,7 +288,7 @@ def stream_daily_summary(spark: SparkSession, tables_dir: str, delay: str = "2 h
     replay = LandingReplay(spark, read_trade_records(spark, tables_dir), ws)
     store = SnapshotStore(spark, f"{ws}/snapshot", schema=daily_schema(), keys=DAILY_KEYS)
     job = DailySummaryJob(replay.landing_dir, store, f"{ws}/checkpoints", delay)
-    replay.run(lambda: job.run_available(spark))
+    replay.run(lambda: [job.start(spark, AS_FILES_ARRIVE)])
     return store.current()
 
 

@@ -20,7 +20,7 @@ def price_move_alerts(spark: SparkSession, tables_dir: str, limit: float = 5.0,
     their previous day's, raised as the records arrive."""
     ws = job_workspace(spark, "price-alerts")
     land_records(read_trade_records(spark, tables_dir), f"{ws}/landing")
-    alerts = AlertJob(f"{ws}/landing", f"{ws}/alerts", f"{ws}/checkpoint", limit, max_files_per_trigger)
+    alerts = AlertJob(f"{ws}/landing", f"{ws}/alerts", f"{ws}/checkpoint", limit, max_files_per_trigger, text_only=True)
     alerts.run_available(spark)
     return alerts.alerts(spark).current()
 

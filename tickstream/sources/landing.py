@@ -15,10 +15,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from tickstream.functions import landing_day, object_id, string_value, text_value
 from tickstream.sources import fs
-from tickstream.sources.schemas import LANDED_LINE_SCHEMA, TRADE_RECORD_SCHEMA
+from tickstream.sources.schemas import LANDED_LINE_SCHEMA, TEXT_LINE_SCHEMA, TRADE_RECORD_SCHEMA
 
 RECEIVED_DATE = "received_date"
 LANDING_DAY = "landing_day"
@@ -50,14 +51,17 @@ def land_records(records: DataFrame, path: str, max_records_per_file: int | None
 
 
 def landed_records(lines: DataFrame) -> DataFrame:
-    """Lines read under the line schema as landed records: the document's fields as text under
-    the same rules as when a message is decoded, and each stamp as a column."""
+    """Lines read under one of the line schemas as landed records: the document's fields as text
+    under the same rules as when a message is decoded, and each stamp as a column."""
     parts = ("_id", "previousPrice", "stock", "type", "price", "received_time", STAMPS)
+    oid = F.col("_id").getField("$oid")
+    if isinstance(lines.schema["stock"].dataType, VariantType):
+        oid = object_id(F.col("_id"))
+        values = {name: text_value(F.col(name)) for name in ("previousPrice", "stock", "price")}
+        lines = lines.withColumns({**values, "type": string_value(F.col("type"))})
     return lines.select(
-        F.struct(object_id(F.col("_id")).alias("$oid")).alias("_id"),
-        *[text_value(F.col(name)).alias(name) for name in ("previousPrice", "stock")],
-        string_value(F.col("type")).alias("type"),
-        text_value(F.col("price")).alias("price"),
+        F.struct(oid.alias("$oid")).alias("_id"),
+        *parts[1:5],
         "received_time",
         f"{STAMPS}.landed_file",
         *[F.col(f"{STAMPS}.{name}").alias(f"received_{name}") for name in ("partition", "offset", "token")],
@@ -65,9 +69,10 @@ def landed_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of landed records (plus the partition columns of the folders)."""
-    return landed_records(spark.read.schema(LANDED_LINE_SCHEMA).json(path))
+def read_landing(spark: SparkSession, path: str, text_only: bool = False) -> DataFrame:
+    """Batch read of landed records (plus the partition columns of the folders); ``text_only`` is for
+    folders that :func:`land_records` wrote."""
+    return landed_records(spark.read.schema(TEXT_LINE_SCHEMA if text_only else LANDED_LINE_SCHEMA).json(path))
 
 
 def _base(path: str) -> str:
@@ -75,12 +80,16 @@ def _base(path: str) -> str:
     return path.split("/*")[0]
 
 
-def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_landing_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, text_only: bool = False
+) -> DataFrame:
     """Streaming read of new landing files as landed records.
 
-    Each file is read once; the checkpoint of the consuming query records which.
+    Each file is read once; the checkpoint of the consuming query records which. ``text_only`` is for
+    folders that :func:`land_records` wrote.
     """
-    reader = spark.readStream.schema(LANDED_LINE_SCHEMA).option("basePath", _base(path))
+    schema = TEXT_LINE_SCHEMA if text_only else LANDED_LINE_SCHEMA
+    reader = spark.readStream.schema(schema).option("basePath", _base(path))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return landed_records(reader.json(path))

@@ -15,10 +15,12 @@ TRADE_DOCUMENT_FIELDS = [
 
 # One line of a landing file. Variants still tell a JSON string from any other value. The stamps
 # identify the message or change event that carried the document, or the file of a replayed record.
-LANDED_LINE_SCHEMA = (
-    "_id variant, previousPrice variant, stock variant, type variant, price variant, received_time string, "
-    "_landing struct<partition: int, offset: bigint, token: string, landed_file: string>"
-)
+_STAMPS = "received_time string, _landing struct<partition: int, offset: bigint, token: string, landed_file: string>"
+LANDED_LINE_SCHEMA = f"_id variant, previousPrice variant, stock variant, type variant, price variant, {_STAMPS}"
+
+# The same for lines written from trade records, whose fields are text or missing. This is cheaper to
+# read, and the reader skips the rest of a line once a filter on its text has failed.
+TEXT_LINE_SCHEMA = f"_id struct<`$oid`: string>, previousPrice string, stock string, type string, price string, {_STAMPS}"
 
 # The stored trade_records table: landed documents with the file that held them.
 TRADE_RECORD_SCHEMA = T.StructType(

@@ -29,12 +29,13 @@ class AlertJob:
     checkpoint: str
     limit: float = 5.0
     max_files_per_trigger: int | None = None
+    text_only: bool = False
 
     def alerts(self, spark: SparkSession) -> SnapshotStore:
         return SnapshotStore(spark, self.alerts_dir, StructType.fromDDL(ALERT_SCHEMA), keys=ALERT_KEYS)
 
     def start(self, spark: SparkSession, trigger: Trigger = Trigger()) -> StreamingQuery:
-        records = read_landing_stream(spark, self.landing_dir, self.max_files_per_trigger)
+        records = read_landing_stream(spark, self.landing_dir, self.max_files_per_trigger, self.text_only)
         moves = price_moves(accepted_trades(typed_trades(records)), self.limit)
         store = self.alerts(spark)
         writer = moves.writeStream.outputMode("update").foreachBatch(lambda changed, batch_id: store.upsert(changed, batch_id))

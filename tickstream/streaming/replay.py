@@ -2,15 +2,15 @@
 
 Used to rebuild history from an archive: each group (a landing day, a range of offsets, a
 slice of change events) is published to the stream's input and the job processes what is
-available before the next group arrives. Every run restarts the job on its checkpoint, so
-a replay also exercises recovery.
+available before the next group arrives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.sources import fs
 from tickstream.sources.landing import LANDING_DAY, land_records
@@ -60,10 +60,27 @@ class LandingReplay:
             raise RuntimeError(f"cannot move landing day {day} into {self.landing_dir}")
         self._published.append(day)
 
-    def run(self, job: Callable[[], None], days: Iterable[str] | None = None) -> list[str]:
-        """Publish the given days (default: all, ascending), running ``job`` after each."""
+    def run(self, start: Callable[[], Sequence[StreamingQuery]], days: Iterable[str] | None = None) -> list[str]:
+        """Publish the given days (default: all, ascending) to the queries that ``start`` starts.
+
+        A day is published when all queries have taken in the one before, so each is a micro-batch of
+        its own. The queries run on from day to day: a restart would read their whole state again.
+        """
         chosen = list(self.days() if days is None else days)
-        replay_groups(chosen, self.publish, job)
+        queries: list[StreamingQuery] = []
+
+        def take_in() -> None:
+            # A stream knows the day column only if a day is there when it starts.
+            if not queries:
+                queries.extend(start())
+            for query in queries:
+                query.processAllAvailable()
+
+        try:
+            replay_groups(chosen, self.publish, take_in)
+        finally:
+            for query in queries:
+                query.stop()
         return chosen
 
     def purge_before(self, cutoff_day: str) -> list[str]:

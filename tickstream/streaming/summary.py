@@ -45,6 +45,10 @@ class Trigger:
         return writer.trigger(availableNow=True)
 
 
+# One micro-batch after another as files arrive, until stopped.
+AS_FILES_ARRIVE = Trigger(available_now=False, interval="0 seconds")
+
+
 @dataclass
 class SummaryJob:
     """The streaming summary of one landing table into one snapshot.
@@ -52,7 +56,8 @@ class SummaryJob:
     ``checkpoint`` holds the source progress and aggregate state; it must be versioned
     together with the summary's definition (a new definition needs a new checkpoint and a
     replay of the landing table). ``compact_every`` folds older snapshot batches into a
-    base every that many batches.
+    base every that many batches. ``text_only`` says that the landing table was written from
+    trade records.
     """
 
     landing_dir: str
@@ -63,10 +68,10 @@ class SummaryJob:
     publishers: list[BatchPublisher] = field(default_factory=list)
     max_files_per_trigger: int | None = None
     compact_every: int | None = None
+    text_only: bool = False
 
     def _trades(self, spark: SparkSession) -> DataFrame:
-        raw = read_landing_stream(spark, self.landing_dir, max_files_per_trigger=self.max_files_per_trigger)
-        return raw
+        return read_landing_stream(spark, self.landing_dir, self.max_files_per_trigger, self.text_only)
 
     def start(self, spark: SparkSession, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
         raw = self._trades(spark)
