@@ -287,7 +287,7 @@ def stream_daily_summary(spark: SparkSession, tables_dir: str, delay: str = "2 h
     ws = job_workspace(spark, "daily-stream")
     replay = LandingReplay(spark, read_trade_records(spark, tables_dir), ws)
     store = SnapshotStore(spark, f"{ws}/snapshot", schema=daily_schema(), keys=DAILY_KEYS)
-    job = DailySummaryJob(replay.landing_dir, store, f"{ws}/checkpoints", delay)
+    job = DailySummaryJob(replay.landing_dir, store, f"{ws}/checkpoints", delay, text_only=True)
     replay.run(lambda: [job.start(spark, AS_FILES_ARRIVE)])
     return store.current()
 

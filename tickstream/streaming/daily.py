@@ -61,9 +61,10 @@ class DailySummaryJob:
     snapshot: SnapshotStore
     checkpoint: str
     delay: str = "2 hours"
+    text_only: bool = False
 
     def start(self, spark: SparkSession, trigger: Trigger = Trigger()):
-        trades = accepted_trades(typed_trades(read_landing_stream(spark, self.landing_dir)))
+        trades = accepted_trades(typed_trades(read_landing_stream(spark, self.landing_dir, text_only=self.text_only)))
         store = self.snapshot
         writer = (
             daily_summary_stream(trades, self.delay)
