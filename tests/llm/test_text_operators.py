@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickstream.llm.byte_repeats import drop_repeated_bytes, suffix_array
+from tickstream.llm.byte_repeats import ByteCutter, drop_repeated_bytes, suffix_array
 from tickstream.llm.components import components
 from tickstream.llm.decontaminate import CELLS, ItemIndex, drop_contaminated, quoted_items
 from tickstream.llm.frames import written
@@ -21,6 +21,7 @@ from tickstream.llm.line_dedup import drop_common_lines
 from tickstream.llm.near_dedup import aligned, drop_near_duplicates, near_duplicate_groups
 from tickstream.llm.packing import ChunkEncoder, pack_documents, plan_sequences
 from tickstream.llm.quality import score_quality, train_quality_model
+from tickstream.llm.repeats import compare_bucket
 from tickstream.llm.url_filter import judge_urls
 from tickstream.llm.vector_links import CoverTree, link_vectors
 from tickstream.llm.word_repeats import drop_repeated_passages
@@ -74,6 +75,40 @@ def test_suffix_array_sorts_all_suffixes():
             assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(length), key=lambda i: text[i:])
 
 
+def test_suffix_array_sorts_numbers_too_wide_to_pack():
+    dice = random.Random(3)
+    text = [dice.choice([1, 5, 1 << 40, (1 << 40) + 1]) for _ in range(300)]
+    assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(300), key=lambda i: text[i:])
+
+
+def test_open_runs_are_compared_a_limited_amount_at_a_time():
+    sizes = []
+
+    class Cutter(ByteCutter):
+        def earliest(self, symbols, starts, docs):
+            sizes.append(len(symbols))
+            return super().earliest(symbols, starts, docs)
+
+    # Made-up runs: 40 prints, each with one string in documents 1 and 2 and another one in document 3.
+    dice = np.random.default_rng(4)
+    strings = dice.integers(97, 123, (40, 2, 60), np.uint8)
+    prints = np.repeat(dice.permutation(40), 3).astype(np.uint64)
+    runs = {
+        "docs": np.tile([1, 2, 3], 40),
+        "starts": np.zeros(120, np.int32),
+        "lengths": np.full(120, 11, np.int32),
+        "prints": prints,
+        "symbols": strings[:, [0, 0, 1]],
+    }
+    bucket = pa.table({name: [values.tobytes()] for name, values in runs.items()})
+    for group_symbols, most in ((1000, 1000 + 3 * 60), (1 << 20, 120 * 60)):
+        sizes.clear()
+        found = compare_bucket(Cutter(), group_symbols)(bucket)
+        assert found.column("doc_id").to_pylist() == [2]
+        assert len(found.column("starts")[0].as_py()) == 4 * 40 * 11
+        assert sum(sizes) == 120 * 60 and max(sizes) <= most
+
+
 @pytest.mark.parametrize("most_variants", [1000, 2])
 def test_repeated_bytes_match_brute_force(repetitive, most_variants):
     rows, df = repetitive

@@ -3,9 +3,10 @@
 Places are cut at window minimisers: the byte string with the smallest hash in a window stands
 for it, wherever the window occurs. That deals all equal strings to one task without sending
 every suffix of the corpus. Where repeats end, the task sorts the suffixes of what it was dealt by
-the difference-cover method: rank the suffixes at two of every three places by their first
-three symbols, recurse on the ranks while some are equal, merge in the remaining third, and compare
-the prefixes of neighbours.
+the difference-cover method: rank the suffixes at two of every three places by their first few
+symbols, recurse on the ranks while some are equal, merge in the remaining third, and compare
+the prefixes of neighbours. It sorts strings with the same surroundings together, a limited amount
+at a time, so the time for each byte does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -25,41 +26,60 @@ from tickstream.sources.tables import read_table
 SIZE = 50
 
 
+# Symbols are packed into numbers below this.
+LIMIT = 1 << 63
+
+
+def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and each key's rank without gaps; equal keys share one."""
+    order = np.argsort(keys)
+    new = np.zeros(len(keys), np.int64)
+    new[1:] = keys[order[1:]] != keys[order[:-1]]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(new)
+    return order, ranks
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of a sequence of positive numbers, in order of the suffixes."""
     n = len(text)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: text[i:].tolist()), np.int64)
-    _, text = np.unique(text, return_inverse=True)
-    text = np.concatenate([text + 1, np.zeros(4, np.int64)])
+    if int(text.max()) > n + 256:
+        text = ranked(text)[1] + 1
     width = int(text.max()) + 1
+    text = np.concatenate([text, np.zeros(LIMIT.bit_length(), np.int64)])
     # One more suffix of the first kind ends the first half of the recursion's text.
-    ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
-    sample = np.concatenate([ones, twos])
-    pairs = text[sample] * width + text[sample + 1]
-    _, pairs = np.unique(pairs, return_inverse=True)
-    names, ranks = np.unique(pairs * width + text[sample + 2], return_inverse=True)
-    if len(names) < len(sample):
+    sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
+    # Three symbols are needed; each further one that fits leaves fewer equal ranks to recurse on.
+    keys, top, taken = text[sample], width, 1
+    while taken < 3 or top * width < LIMIT:
+        if top * width >= LIMIT:
+            keys, top = ranked(keys)[1], len(sample)
+        keys, top, taken = keys * width + text[sample + taken], top * width, taken + 1
+    order, ranks = ranked(keys)
+    if ranks[order[-1]] + 1 < len(sample):
         order = suffix_array(ranks + 1)
-        ranks = np.empty(len(sample), np.int64)
         ranks[order] = np.arange(len(sample))
-    else:
-        order = np.argsort(ranks)
     rank = np.zeros(n + 4, np.int64)
     rank[sample] = ranks + 1
     limit = len(sample) + 2
     zeros = np.arange(0, n, 3)
     zeros = zeros[np.argsort(text[zeros] * limit + rank[zeros + 1])]
     # A remaining suffix is compared with either kind of sampled one by symbols up to the next sampled place.
-    ones, twos = (s[np.argsort(rank[s])] for s in (ones[ones < n], twos))
+    sampled = sample[order]
+    sampled = sampled[sampled < n]
+    ones, twos = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
     before_ones = np.searchsorted(text[ones] * limit + rank[ones + 1], text[zeros] * limit + rank[zeros + 1])
-    _, codes = np.unique(np.concatenate([text[s] * width + text[s + 1] for s in (twos, zeros)]), return_inverse=True)
-    keys = codes * limit + np.concatenate([rank[twos + 2], rank[zeros + 2]])
+    both = np.concatenate([twos, zeros])
+    pairs = text[both] * width + text[both + 1]
+    if width * width * limit >= LIMIT:
+        pairs = ranked(pairs)[1]
+    keys = pairs * limit + rank[both + 2]
     before_twos = np.searchsorted(keys[: len(twos)], keys[len(twos) :])
     out = np.full(n, -1)
     out[np.arange(len(zeros)) + before_ones + before_twos] = zeros
-    sampled = sample[order]
-    out[out < 0] = sampled[sampled < n]
+    out[out < 0] = sampled
     return out
 
 

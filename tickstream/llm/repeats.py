@@ -37,6 +37,9 @@ MOST_VARIANTS = 1_000
 # A document's runs travel in one row for each bucket. With this many buckets at least, the
 # rows grow with the corpus and not with the partition count.
 LEAST_BUCKETS = 64
+# Open runs are compared in groups of about so many symbols, all runs of a print in one group: sorting
+# a whole bucket at once takes more time for each symbol the larger the bucket is.
+GROUP_SYMBOLS = 100_000
 # A bucket is held in memory, so their number follows the stored size of the corpus.
 BUCKET_BYTES = 32 << 20
 
@@ -197,30 +200,44 @@ def fetch_open(cutter: Cutter, buckets: int):
                     _binary(docs, edges),
                     _binary(first[order].astype(np.int32), edges),
                     _binary(lengths.astype(np.int32), edges),
+                    _binary(prints[order], edges),
                     _binary(taken, ends),
                 ],
-                names=["bucket", "docs", "starts", "lengths", "symbols"],
+                names=["bucket", "docs", "starts", "lengths", "prints", "symbols"],
             ).filter(pa.array(np.diff(edges) > 0))
 
     return run
 
 
-def compare_bucket(cutter: Cutter):
+def print_groups(prints: np.ndarray, spans: np.ndarray, size: int) -> list[np.ndarray]:
+    """The runs in groups of about ``size`` symbols; runs with the same print stay together."""
+    order = np.argsort(prints, kind="stable")
+    ranked = prints[order]
+    heads = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[: len(order)])
+    group = (np.cumsum(spans[order]) - spans[order])[heads] // size
+    return np.split(order, heads[1:][group[1:] != group[:-1]])
+
+
+def compare_bucket(cutter: Cutter, group_symbols: int = GROUP_SYMBOLS):
     """Step 2 in a bucket: which windows of the open runs repeat one of an earlier document."""
 
     def run(table: pa.Table) -> pa.Table:
         docs, starts, lengths = (_joined(table, c, k) for c, k in (("docs", np.int64), ("starts", np.int32), ("lengths", np.int32)))
-        symbols = _joined(table, "symbols", cutter.symbol_type)
+        prints, symbols = _joined(table, "prints", np.uint64), _joined(table, "symbols", cutter.symbol_type)
         sent = lengths > 0
         own = lengths[sent]
         spans = own - 1 + cutter.size
-        windows = ranges(np.cumsum(spans) - spans, own)
-        doc = np.repeat(docs[sent], own)
-        late = doc > cutter.earliest(symbols, windows, doc)
+        begin, window = np.cumsum(spans) - spans, np.cumsum(own) - own
+        late = np.zeros(int(own.sum()), bool)
+        for runs in print_groups(prints[sent], spans, group_symbols):
+            size, count = spans[runs], own[runs]
+            doc = np.repeat(docs[sent][runs], count)
+            least = cutter.earliest(symbols[ranges(begin[runs], size)], ranges(np.cumsum(size) - size, count), doc)
+            late[ranges(window[runs], count)] = doc > least
         # Runs without symbols share the outcome of the last one with symbols.
         source = np.cumsum(sent) - 1
         lengths = own[source]
-        late = late[ranges((np.cumsum(own) - own)[source], lengths)]
+        late = late[ranges(window[source], lengths)]
         doc, place = np.repeat(docs, lengths), ranges(starts, lengths)
         ones = np.ones(int(late.sum()), np.int32)
         return pa.table(by_document(doc[late], ones * REPEATED, place[late], ones, np.empty(0, np.uint64)))
@@ -244,7 +261,7 @@ def repeated_windows(docs: DataFrame, cutter: Cutter, *, id_col: str = "doc_id",
     fetched = (
         rows.join(opened, F.col("doc_id") == F.col("open_id"))
         .select("doc_id", "text", F.col("runs.kind").alias("kinds"), "runs.starts", "runs.lengths", "runs.prints")
-        .mapInArrow(fetch_open(cutter, buckets), "bucket int, docs binary, starts binary, lengths binary, symbols binary")
+        .mapInArrow(fetch_open(cutter, buckets), "bucket int, docs binary, starts binary, lengths binary, prints binary, symbols binary")
     )
     compared = fetched.groupBy("bucket").applyInArrow(compare_bucket(cutter), SETTLED)
     found = settled.where(F.col("kind") == REPEATED).unionByName(compared)
